@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 MAX_ADDRESS = 4294967295
 ADDRESS_SPACE = 4294967296
 
-# A dotted quad: four parts of 1 to 3 ASCII digits; each part must also be at most 255.
-DOTTED_QUAD = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+# One part of a dotted quad: 1 to 3 ASCII digits with a value of at most 255.
+OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+QUAD = rf"{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}"
+# A dotted quad: four parts of 1 to 3 ASCII digits, each 0..255.
+DOTTED_QUAD = rf"^{QUAD}\z"
 # A client address written as exactly 7 or 8 hex digits, either case.
 HEX_ADDRESS = r"^[0-9A-Fa-f]{7,8}\z"
 HEX8 = r"^[0-9A-Fa-f]{8}\z"
@@ -23,16 +26,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quad_value(text: Column) -> Column:
+    parts = F.split(text, r"\.")
+    return (F.get(parts, 0).cast("long") * 16777216 + F.get(parts, 1).cast("long") * 65536
+            + F.get(parts, 2).cast("long") * 256 + F.get(parts, 3).cast("long"))
+
+
 def dotted_to_long(text: Column | str) -> Column:
     """Value of a dotted quad, or NULL unless it has four parts of 1-3 digits, each 0..255."""
     t = _col(text)
-    parts = F.split(t, r"\.")
-    octets = [F.get(parts, i).try_cast("long") for i in range(4)]
-    ok = t.rlike(DOTTED_QUAD)
-    for o in octets:
-        ok = ok & (o <= 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(ok, value)
+    return F.when(t.rlike(DOTTED_QUAD), _quad_value(t))
 
 
 def hex_to_long(text: Column | str, pattern: str = HEX_ADDRESS) -> Column:
@@ -54,25 +57,42 @@ def long_to_dotted(value: Column | str) -> Column:
     return F.when(v.isNotNull(), F.concat_ws(".", *octets))
 
 
+# A log line starting with a valid client address followed by a space.
+_DOTTED_CLIENT = rf"^{QUAD} "
+_HEX_CLIENT = r"^[0-9A-Fa-f]{7,8} "
+
+
+def client_address(line: Column | str) -> tuple[Column, Column]:
+    """(ip, reject_reason) of an access-log line.
+
+    The client address is the text before the first space, which must sit at 0-based
+    position 7 to 15; it is valid as a dotted quad or as 7 or 8 hex digits (an anchored
+    pattern that ends in the space enforces both). Rejected lines get the reason
+    ``'no address'`` (space missing or misplaced) or ``'bad address'``.
+    """
+    ln = _col(line)
+    prefix = F.substring_index(ln, " ", 1)
+    ip = (F.when(ln.rlike(_DOTTED_CLIENT), _quad_value(prefix))
+          .when(ln.rlike(_HEX_CLIENT), F.conv(prefix, 16, 10).cast("long")))
+    sp = F.instr(ln, " ")
+    reason = (F.when(ip.isNotNull(), F.lit(None).cast("string"))
+              .when((sp >= 8) & (sp <= 16), F.lit("bad address"))
+              .otherwise(F.lit("no address")))
+    return ip, reason
+
+
 def parse_client_address(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``ip``, ``payload`` and ``reject_reason`` parsed from an access-log line column.
 
-    The client address is the text before the first space, which must sit at 0-based
-    position 7 to 15; it is valid as a dotted quad or as 7 or 8 hex digits. The payload is
-    everything after that space, unchanged. Rejected lines get NULL ip and payload and the
-    reason ``'no address'`` (space missing or misplaced) or ``'bad address'``. The steps are
-    separate columns so each regular expression runs once per row.
+    The payload is everything after the first space, unchanged; rejected lines get NULL ip
+    and payload (see :func:`client_address` for the rules).
     """
+    ip, reason = client_address(line)
     ln = F.col(line)
-    staged = (df.withColumn("_sp", F.instr(ln, " "))
-              .withColumn("_placed", F.coalesce((F.col("_sp") >= 8) & (F.col("_sp") <= 16), F.lit(False)))
-              .withColumn("_prefix", F.when(F.col("_placed"), ln.substr(F.lit(1), F.col("_sp") - 1))))
-    with_ip = staged.withColumn("ip", address_value("_prefix"))
-    return (with_ip
-            .withColumn("payload", F.when(F.col("ip").isNotNull(), ln.substr(F.col("_sp") + 1, F.length(ln) + 1)))
-            .withColumn("reject_reason", F.when(~F.col("_placed"), F.lit("no address"))
-                        .when(F.col("ip").isNull(), F.lit("bad address")))
-            .drop("_sp", "_placed", "_prefix"))
+    with_ip = df.withColumn("ip", ip)
+    return (with_ip.withColumn("reject_reason", reason)
+            .withColumn("payload", F.when(F.col("ip").isNotNull(),
+                                          ln.substr(F.instr(ln, " ") + 1, F.length(ln) + 1))))
 
 
 def int_div(column_name: str, divisor: int) -> Column:

@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ipv4 import dotted_to_long
+from .ipv4 import QUAD, dotted_to_long
 
 _HEX8 = "[0-9A-Fa-f]{8}"
-_QUAD = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
 HEX_RANGE = rf"^({_HEX8}):({_HEX8})\z"
-DOTTED_RANGE = rf"^({_QUAD}):({_QUAD})\z"
+DOTTED_RANGE = rf"^({QUAD}):({QUAD})\z"
 POINT_KEY = rf"^({_HEX8});\z"
 FRAGMENT_KEY = rf"^({_HEX8}):({_HEX8}):({_HEX8}):({_HEX8})\z"
 
@@ -41,7 +40,7 @@ def decode_range_keys(df: DataFrame, key_col: str = "range_key") -> DataFrame:
     dot_a = dotted_to_long(F.regexp_extract(k, DOTTED_RANGE, 1))
     dot_b = dotted_to_long(F.regexp_extract(k, DOTTED_RANGE, 2))
     is_hex = k.rlike(HEX_RANGE)
-    is_dotted = k.rlike(DOTTED_RANGE) & dot_a.isNotNull() & dot_b.isNotNull()
+    is_dotted = k.rlike(DOTTED_RANGE)
     first = F.when(is_hex, hex_a).when(is_dotted, dot_a)
     second = F.when(is_hex, hex_b).when(is_dotted, dot_b)
     kind = (F.when(is_hex | is_dotted, F.lit("range"))

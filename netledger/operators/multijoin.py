@@ -5,9 +5,9 @@ columns of input ``name`` come out as ``{name}_{column}``. Duplicates multiply:
 i, j, k rows gives i*j*k inner rows and max(i,1)*max(j,1)*max(k,1) outer rows.
 
 Duplicate numbering (``dup_index`` of ``dup_count``) is computed without sorting the joined
-product: each input ranks its own rows per key, and the index of a joined row is the
-mixed-radix number of its per-input ranks, which is its position in lexicographic order of
-the inputs' order columns.
+product: each input counts, per key, the rows ordered before each row and the rows tied with
+it, and the index of a joined row follows arithmetically from those counts as its position
+in lexicographic order of the inputs' order columns.
 """
 
 from __future__ import annotations
@@ -24,12 +24,17 @@ def dup_label(index: Column, count: Column) -> Column:
 
 
 def _ranked(df: DataFrame, key: str, name: str, payload: list[str], order_by: list[str]) -> DataFrame:
+    """Payload plus, per row: rows of its key ordered strictly before it (``_c``), rows tied with
+    it (``_m``), its index among those ties (``_i``) and the rows of its key (``_n``)."""
     by_key = Window.partitionBy(key)
-    order = [F.col(c).asc_nulls_first() for c in order_by]
+    ordered = by_key.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    rank = F.rank().over(ordered)
     return df.select(
         key,
         *[F.col(c).alias(f"{name}_{c}") for c in payload],
-        F.row_number().over(by_key.orderBy(*order)).cast("long").alias(f"_{name}_rank"),
+        (rank - 1).cast("long").alias(f"_{name}_c"),
+        F.count(F.lit(1)).over(ordered.rangeBetween(Window.currentRow, Window.currentRow)).alias(f"_{name}_m"),
+        (F.row_number().over(ordered) - rank).cast("long").alias(f"_{name}_i"),
         F.count(F.lit(1)).over(by_key).alias(f"_{name}_n"),
     )
 
@@ -39,7 +44,10 @@ def multi_join(inputs: list[tuple[str, DataFrame]], key: str, payload: list[str]
     """Fold an N-way ``inner`` or ``full`` join on ``key``; optionally add duplicate numbering.
 
     ``dup_index`` orders a key's rows by each input's ``order_by`` columns in input order,
-    NULLs (absent inputs) first.
+    NULLs (absent inputs) first. Rows tied on every order column take adjacent indexes: the
+    block of a combination starts at sum_k (prod_{j<k} m_j) * c_k * (prod_{j>k} n_j), where
+    c_k counts rows of input k ordered before the row's value, m_k the rows tied with it and
+    n_k all rows of the key; inside the block the tied copies are numbered in mixed radix.
     """
     if how not in ("inner", "full"):
         raise ValueError("how must be 'inner' or 'full'")
@@ -49,13 +57,24 @@ def multi_join(inputs: list[tuple[str, DataFrame]], key: str, payload: list[str]
     cols = [key] + [f"{name}_{c}" for name, _ in inputs for c in payload]
     if not number:
         return joined.select(*cols)
-    sizes = [F.coalesce(F.col(f"_{name}_n"), F.lit(1)).cast("long") for name, _ in inputs]
-    ranks = [F.coalesce(F.col(f"_{name}_rank"), F.lit(1)).cast("long") for name, _ in inputs]
-    index = F.lit(0).cast("long")
-    for r, n in zip(ranks, sizes):
-        index = index * n + (r - 1)
-    count = reduce(lambda a, b: a * b, sizes)
-    return (joined.select(*cols, (index + 1).alias("dup_index"), count.alias("dup_count"))
+
+    def part(name: str, what: str, absent: int) -> Column:
+        return F.coalesce(F.col(f"_{name}_{what}"), F.lit(absent)).cast("long")
+
+    names = [name for name, _ in inputs]
+    start = F.lit(0).cast("long")
+    for k, name in enumerate(names):
+        term = part(name, "c", 0)
+        for j in names[:k]:
+            term = term * part(j, "m", 1)
+        for j in names[k + 1:]:
+            term = term * part(j, "n", 1)
+        start = start + term
+    within = F.lit(0).cast("long")
+    for name in names:
+        within = within * part(name, "m", 1) + part(name, "i", 0)
+    count = reduce(lambda a, b: a * b, [part(name, "n", 1) for name in names])
+    return (joined.select(*cols, (start + within + 1).alias("dup_index"), count.alias("dup_count"))
             .withColumn("dup_label", dup_label(F.col("dup_index"), F.col("dup_count"))))
 
 

@@ -17,8 +17,10 @@ from ..functions.text import split_first
 
 log = logging.getLogger(__name__)
 
-# A committed part file name: part- and digits, optionally followed by Spark's -<uuid>-cNNN suffix.
-PART_FILE = r"^part-[0-9]+(-[0-9a-f]{8}-[0-9a-f-]+-c[0-9]+)?(\.[A-Za-z0-9.]+)?\z"
+# A committed part file name: part- and digits, optionally followed by the -<uuid>-cNNN (or
+# .cNNN) suffix Spark writers add and a format or compression extension.
+PART_FILE = (r"^part-[0-9]+(-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[.-]c[0-9]+)?"
+             r"(\.(txt|csv|json|parquet|orc|gz|bz2|snappy|zst|lz4|deflate))*\z")
 # A path of job output: jobs/<dataset>/part-<digits>, nothing else.
 JOB_PART_PATH = r"^jobs/([^/]+)/part-[0-9]+\z"
 
