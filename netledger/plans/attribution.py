@@ -328,3 +328,28 @@ def unmatched_client_addresses(spark: SparkSession, tables_dir: str) -> DataFram
             .agg(F.count(F.lit(1)).alias("lines"), F.min("ingested_at").alias("first_ingested_at"),
                  F.max("ingested_at").alias("last_ingested_at"))
             .select("ip", long_to_dotted("ip").alias("ip_text"), "lines", "first_ingested_at", "last_ingested_at"))
+
+
+def address_bin_load(spark: SparkSession, tables_dir: str, bin_bits: int = 16) -> DataFrame:
+    """Load of each address bin of the range join: valid lines probing it, range rows indexed in
+    it, the candidate pairs the join tests there and the pairs that match.
+
+    Bins with many lines are where adaptive skew handling must split the shuffle join; the
+    total of ``ranges`` is the row count the broadcast size check measures.
+    """
+    log, networks = _inputs(spark, tables_dir)
+    points = valid_log(log).select(F.shiftright("ip", bin_bits).alias("bin"))
+    lines = points.groupBy("bin").agg(F.count(F.lit(1)).alias("lines"))
+    ranges = valid_ranges(networks, ())
+    binned = (ranges.select(F.explode(F.sequence(F.shiftright("range_begin", bin_bits),
+                                                 F.shiftright("range_end", bin_bits))).alias("bin"))
+              .groupBy("bin").agg(F.count(F.lit(1)).alias("ranges")))
+    matches = (attribute(valid_log(log).select("ip"), ranges)
+               .groupBy(F.shiftright("ip", bin_bits).alias("bin")).agg(F.count(F.lit(1)).alias("matches")))
+    joined = lines.join(binned, "bin", "full").join(matches, "bin", "left")
+    return joined.select(
+        F.col("bin").cast("long"),
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.coalesce("ranges", F.lit(0)).cast("long").alias("ranges"),
+        (F.coalesce("lines", F.lit(0)) * F.coalesce("ranges", F.lit(0))).cast("long").alias("candidate_pairs"),
+        F.coalesce("matches", F.lit(0)).cast("long").alias("matches"))

@@ -70,3 +70,15 @@ def task_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = failure_summary(attempts(spark, tables_dir), ["job_id", "stage_no"], F.col("state") == "FAILED",
                               "error_class", carry=["stage"])
     return summary.select("job_id", "stage_no", "stage", "error_class", "failures", "total", "status")
+
+
+def task_attempt_durations(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Attempt run time (seconds) per stage and worker: attempts timed, median, 90th and 99th
+    percentile and the longest. Attempts without an end time are left out."""
+    timed = attempts(spark, tables_dir).filter(F.col("finished_at").isNotNull()).withColumn(
+        "_secs", (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1_000_000)
+    q = F.percentile_approx("_secs", [0.5, 0.9, 0.99], accuracy)
+    return (timed.groupBy("stage", "tracker")
+            .agg(F.count(F.lit(1)).alias("attempts"), q.alias("_q"), F.max("_secs").alias("max_seconds"))
+            .select("stage", "tracker", "attempts", F.col("_q")[0].alias("p50_seconds"),
+                    F.col("_q")[1].alias("p90_seconds"), F.col("_q")[2].alias("p99_seconds"), "max_seconds"))
