@@ -26,6 +26,38 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "access_log"), read_table(spark, tables_dir, "networks")
 
 
+def log_outcome_totals(log: DataFrame, networks: DataFrame) -> DataFrame:
+    """One row of log-line totals: ``total, no_address, bad_address, valid, matched, unmatched,
+    matches`` (match rows of the attribution).
+
+    Lines are first counted per (address, reason), so the range join runs over distinct client
+    addresses instead of lines; a hot address is one row. Every stored row counts.
+    """
+    per_ip = parse_log(log).groupBy("ip", "reject_reason").agg(F.count(F.lit(1)).alias("rows"))
+    valid_ips = per_ip.filter(F.col("reject_reason").isNull()).select("ip", "rows")
+    hits = (attribute(valid_ips, valid_ranges(networks, ()), how="left")
+            .groupBy("ip", "rows").agg(F.count("range_begin").alias("m")))
+    line_totals = per_ip.agg(
+        F.sum("rows").alias("total"),
+        F.sum(F.when(F.col("reject_reason") == "no address", F.col("rows")).otherwise(0)).alias("no_address"),
+        F.sum(F.when(F.col("reject_reason") == "bad address", F.col("rows")).otherwise(0)).alias("bad_address"))
+    match_totals = hits.agg(
+        F.sum("rows").alias("valid"),
+        F.sum(F.when(F.col("m") > 0, F.col("rows")).otherwise(0)).alias("matched"),
+        F.sum(F.when(F.col("m") == 0, F.col("rows")).otherwise(0)).alias("unmatched"),
+        F.sum(F.col("rows") * F.col("m")).alias("matches"))
+    names = ["total", "no_address", "bad_address", "valid", "matched", "unmatched", "matches"]
+    both = line_totals.unionByName(match_totals, allowMissingColumns=True)
+    return both.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in names])
+
+
+def _counters(one_row: DataFrame, group: str, names: dict[str, str]) -> DataFrame:
+    entries = F.array(*[F.struct(F.lit(n).alias("name"), F.col(c).cast("long").alias("value"))
+                        for n, c in names.items()])
+    return one_row.select(F.explode(entries).alias("_e")).select(
+        F.lit(group).alias("group"), F.col("_e.name").alias("name"), F.col("_e.value").alias("value"))
+
+
 def reject_counts(log: DataFrame, networks: DataFrame) -> DataFrame:
     """Counter report of log lines and range records by outcome and reject reason.
 
@@ -33,18 +65,9 @@ def reject_counts(log: DataFrame, networks: DataFrame) -> DataFrame:
     ``ranges``: total, point key, invalid key (anything neither range nor point), valid,
     swapped. Every stored row counts, repeats included; all names are always present.
     """
-    parsed = parse_log(log)
-    ranges = valid_ranges(networks, ())
-    joined = attribute(parsed.filter(F.col("reject_reason").isNull()).select("ip"), ranges, how="left")
-    # A left range join yields one NULL-range row per unmatched line and one row per match
-    # otherwise, so unmatched lines are the NULL rows and matched lines the remainder.
-    unmatched = counter_report(joined, "log", {"unmatched": F.col("range_begin").isNull()})
-    log_counts = counter_report(parsed, "log", {
-        "total": F.lit(True),
-        "no address": F.col("reject_reason") == "no address",
-        "bad address": F.col("reject_reason") == "bad address",
-        "valid": F.col("reject_reason").isNull(),
-    })
+    log_counts = _counters(log_outcome_totals(log, networks), "log", {
+        "total": "total", "no address": "no_address", "bad address": "bad_address", "valid": "valid",
+        "matched": "matched", "unmatched": "unmatched"})
     decoded = decode_ranges(networks)
     range_counts = counter_report(decoded, "ranges", {
         "total": F.lit(True),
@@ -53,12 +76,7 @@ def reject_counts(log: DataFrame, networks: DataFrame) -> DataFrame:
         "valid": F.col("kind") == "range",
         "swapped": F.coalesce(F.col("swapped"), F.lit(False)),
     })
-    both = log_counts.unionByName(unmatched)
-    matched_rows = both.groupBy("group").agg(
-        (F.sum(F.when(F.col("name") == "valid", F.col("value")).otherwise(0))
-         - F.sum(F.when(F.col("name") == "unmatched", F.col("value")).otherwise(0))).alias("value")
-    ).select("group", F.lit("matched").alias("name"), F.col("value").cast("long"))
-    return log_counts.unionByName(matched_rows).unionByName(unmatched).unionByName(range_counts)
+    return log_counts.unionByName(range_counts)
 
 
 def attribute_access_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -208,23 +226,20 @@ def access_log_stage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     All counts come from one query of plain aggregates, so retried tasks never count twice.
     """
     log, networks = _inputs(spark, tables_dir)
-    parsed = parse_log(log)
-    left = attribute(parsed.filter(F.col("reject_reason").isNull()).select("ip"),
-                     valid_ranges(networks, ()), how="left")
-    scan = parsed.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reject_reason").isNull()).alias("valid"))
-    join = left.agg(F.count_if(F.col("range_begin").isNull()).alias("unmatched"),
-                    F.count_if(F.col("range_begin").isNotNull()).alias("matches"))
-    counts = (scan.unionByName(join, allowMissingColumns=True)
-              .agg(*[F.max(c).alias(c) for c in ("read", "valid", "unmatched", "matches")])
-              .withColumn("matched", F.col("valid") - F.col("unmatched")))
-    return stage_funnel(counts, [("read", "read", "read"), ("parse", "read", "valid"),
-                                 ("attribute", "valid", "matched"), ("report", "matched", "matches")])
+    return stage_funnel(log_outcome_totals(log, networks),
+                        [("read", "total", "total"), ("parse", "total", "valid"),
+                         ("attribute", "valid", "matched"), ("report", "matched", "matches")])
 
 
 def _distinct_attributed(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct valid lines joined to valid ranges: one row per (line, range row)."""
+    """Valid lines joined to valid ranges: one row per (stored line, range row).
+
+    Re-delivered copies of a line are not removed here: they are identical rows, so the
+    per-(name, line) deduplication each report does after the join removes them too, and the
+    log is shuffled once instead of twice.
+    """
     log, networks = _inputs(spark, tables_dir)
-    lines = distinct_lines(with_request_fields(valid_log(log, keep)))
+    lines = with_request_fields(valid_log(log, keep)).drop("payload")
     return attribute(lines, valid_ranges(networks))
 
 
@@ -288,8 +303,9 @@ def range_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lines and clients per distinct valid range (begin, end, name), idle ranges included."""
     log, networks = _inputs(spark, tables_dir)
     ranges = valid_ranges(networks).distinct()
-    lines = distinct_lines(valid_log(log)).select("file_name", "offset", "ip")
-    hits = (attribute(lines, ranges).groupBy("range_begin", "range_end", "name")
+    lines = valid_log(log).select("file_name", "offset", "ip")
+    pairs = attribute(lines, ranges).dropDuplicates(["range_begin", "range_end", "name", "file_name", "offset"])
+    hits = (pairs.groupBy("range_begin", "range_end", "name")
             .agg(F.count(F.lit(1)).alias("hits"), F.countDistinct("ip").alias("clients")))
     h = hits.select(*[F.col(c).alias(f"_h_{c}") for c in hits.columns])
     cond = ((ranges["range_begin"] == h["_h_range_begin"]) & (ranges["range_end"] == h["_h_range_end"])
@@ -308,7 +324,9 @@ def most_specific_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     log, networks = _inputs(spark, tables_dir)
     ranges = valid_ranges(networks, ("name", "source", "listed_at")).distinct()
-    lines = distinct_lines(valid_log(log)).select("file_name", "offset", "ip")
+    # Copies of a line yield identical candidates, so grouping by line after the join also
+    # removes re-delivered copies.
+    lines = valid_log(log).select("file_name", "offset", "ip")
     joined = attribute(lines, ranges, how="left")
     choice = F.when(F.col("range_begin").isNotNull(), F.struct(
         (F.col("range_end") - F.col("range_begin")).alias("w"), F.col("range_begin").alias("b"),
@@ -322,9 +340,9 @@ def most_specific_network(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_client_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client addresses of valid lines that no valid range contains, with volume and ingestion window."""
     log, networks = _inputs(spark, tables_dir)
-    lines = distinct_lines(valid_log(log, keep=("ingested_at",))).select("file_name", "offset", "ip", "ingested_at")
+    lines = valid_log(log, keep=("ingested_at",)).select("file_name", "offset", "ip", "ingested_at")
     joined = attribute(lines, valid_ranges(networks, ()).distinct(), how="left")
-    return (joined.filter(F.col("range_begin").isNull()).groupBy("ip")
+    return (distinct_lines(joined.filter(F.col("range_begin").isNull())).groupBy("ip")
             .agg(F.count(F.lit(1)).alias("lines"), F.min("ingested_at").alias("first_ingested_at"),
                  F.max("ingested_at").alias("last_ingested_at"))
             .select("ip", long_to_dotted("ip").alias("ip_text"), "lines", "first_ingested_at", "last_ingested_at"))
