@@ -50,8 +50,9 @@ def sampled_split_points(df: DataFrame, key: str, parts: int, probability: float
     """``parts - 1`` split points drawn from a random sample of ``key``.
 
     Each row is drawn with ``probability``; at most ``max_samples`` drawn keys are kept (a
-    uniform subset, chosen by smallest random tag). Split ``i`` is the sample key at index
-    ``round(i * m / parts)`` of the sorted sample of size ``m``. The sample is bounded, so
+    uniform subset, chosen by smallest random tag). Split ``i`` is the sample key at 0-based
+    index ``round((m + 1) * i / parts) - 1`` of the sorted sample of size ``m``, the order
+    statistic whose expected rank is the ``i / parts`` quantile. The sample is bounded, so
     ranking it in one partition is cheap. When nothing is drawn the keys themselves are used.
     """
     drawn = df.select(key).sample(fraction=probability, seed=seed)
@@ -62,7 +63,8 @@ def sampled_split_points(df: DataFrame, key: str, parts: int, probability: float
               .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy())))
     splits = F.sequence(F.lit(1), F.lit(parts - 1))
     chosen = sample.select(key, "_i", "_m", F.explode(splits).alias("split_no")).filter(
-        F.col("_i") == F.least(F.round(F.col("split_no") * F.col("_m") / parts).cast("long"), F.col("_m") - 1))
+        F.col("_i") == F.least(F.greatest(F.round((F.col("_m") + 1) * F.col("split_no") / parts).cast("long") - 1,
+                                          F.lit(0)), F.col("_m") - 1))
     return chosen.select(F.col("split_no").cast("int"), F.col(key).alias("split_key"))
 
 

@@ -256,10 +256,16 @@ def network_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
 
 
-def approx_distinct_clients_by_network(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct clients per network name (relative std. error ``rsd``)."""
+def approx_distinct_clients_by_network(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct clients per network name from mergeable HLL sketches.
+
+    DataSketches HLL keeps small groups as lists of hashed coupons (near exact) and large ones
+    as ``2^lg_config_k`` registers (relative standard error about 0.8% at the default 14), so
+    state stays small for small networks and bounded for huge ones.
+    """
     matches = _distinct_attributed(spark, tables_dir)
-    return matches.groupBy("name").agg(F.approx_count_distinct("ip", rsd).cast("double").alias("clients_estimate"))
+    return (matches.groupBy("name").agg(F.hll_sketch_agg("ip", lg_config_k).alias("_s"))
+            .select("name", F.hll_sketch_estimate("_s").cast("double").alias("clients_estimate")))
 
 
 def approx_response_size_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
