@@ -152,7 +152,8 @@ def shard_access_log_by_address(spark: SparkSession, tables_dir: str, shards: in
     """Valid lines assigned to contiguous address shards and stored one folder per shard."""
     out_dir = out_dir or output_path(spark, "log-shards")
     rows = shard_by_address(valid_log(_log(spark, tables_dir)).select("file_name", "offset", "ip"), "ip", shards)
-    rows.repartition("shard").write.mode("errorifexists").partitionBy("shard").parquet(out_dir)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartitionByRange(parts, "shard", "ip").write.mode("errorifexists").partitionBy("shard").parquet(out_dir)
     return spark.read.parquet(out_dir).select("file_name", "offset", "ip", F.col("shard").cast("int"))
 
 

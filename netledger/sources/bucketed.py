@@ -13,10 +13,15 @@ def write_copartitioned(df: DataFrame, table: str, key: str, buckets: int, path:
                         overwrite: bool = False) -> DataFrame:
     """Store ``df`` as table ``table`` at ``path``, bucketed by ``key`` and sorted by it in each bucket.
 
-    Rows are first hash-partitioned on the key into ``buckets`` partitions, so each task writes
-    one file per bucket; the stored bag equals the input bag. Returns the stored table.
+    Rows are first hash-partitioned on the key into a multiple of ``buckets`` partitions (at
+    least the session's shuffle partitions). Spark's bucket is the same hash modulo
+    ``buckets``, so every task holds exactly one bucket and writes one file, and the write runs
+    on many tasks rather than one per bucket. The stored bag equals the input bag. Returns the
+    stored table.
     """
-    (df.repartition(buckets, key).write.mode("overwrite" if overwrite else "errorifexists")
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = buckets * max(1, -(-shuffle // buckets))
+    (df.repartition(tasks, key).write.mode("overwrite" if overwrite else "errorifexists")
      .bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
