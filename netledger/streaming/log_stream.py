@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.ipv4 import parse_client_address
 from ..functions.logfields import request_time
+from ..operators.range_join import DEFAULT_BIN_BITS, choose_broadcast
 from ..plans.common import attribute, render_matches, valid_ranges
 
 LOG_SCHEMA = "file_name string, offset long, line string, ingested_at timestamp"
@@ -83,6 +84,12 @@ def stream_hourly_counts(spark: SparkSession, landing_dir: str, networks: DataFr
     """
     ranges = valid_ranges(networks)
     lines = dedupe_stream(read_log_stream(spark, landing_dir))
+    if "strategy" not in join_options:
+        # The ranges are static: measure them once, not in every batch.
+        big = not choose_broadcast(ranges, "range_begin", "range_end",
+                                   join_options.get("bin_bits", DEFAULT_BIN_BITS), "auto",
+                                   join_options.get("broadcast_bytes"))
+        join_options = dict(join_options, strategy="shuffle" if big else "broadcast")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = (parse_client_address(batch.select("file_name", "offset", "ingested_at", "line"))
