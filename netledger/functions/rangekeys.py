@@ -11,41 +11,51 @@ In the encoded form (lower-case, fixed width) byte order equals numeric order, a
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ipv4 import QUAD, dotted_to_long
 
 _HEX8 = "[0-9A-Fa-f]{8}"
-HEX_RANGE = rf"^({_HEX8}):({_HEX8})\z"
-DOTTED_RANGE = rf"^({QUAD}):({QUAD})\z"
-POINT_KEY = rf"^({_HEX8});\z"
-FRAGMENT_KEY = rf"^({_HEX8}):({_HEX8}):({_HEX8}):({_HEX8})\z"
+
+
+def _patterns(range_sep: str, point_suffix: str) -> tuple[str, str, str, str]:
+    r, p = re.escape(range_sep), re.escape(point_suffix)
+    return (rf"^({_HEX8}){r}({_HEX8})\z", rf"^({QUAD}){r}({QUAD})\z", rf"^({_HEX8}){p}\z",
+            rf"^({_HEX8}){r}({_HEX8}){r}({_HEX8}){r}({_HEX8})\z")
+
+
+HEX_RANGE, DOTTED_RANGE, POINT_KEY, FRAGMENT_KEY = _patterns(":", ";")
 
 
 def _hex(c: Column) -> Column:
     return F.conv(c, 16, 10).try_cast("long")
 
 
-def decode_range_keys(df: DataFrame, key_col: str = "range_key") -> DataFrame:
+def decode_range_keys(df: DataFrame, key_col: str = "range_key", range_sep: str = ":",
+                      point_suffix: str = ";") -> DataFrame:
     """Add ``kind, range_begin, range_end, swapped, reject_reason`` decoded from ``key_col``.
 
     ``kind`` is ``range``, ``point``, ``fragment`` or ``invalid``. Only ranges carry bounds;
     reversed bounds are swapped (``swapped`` true). Rejected rows get the reason
     ``point key``, ``fragment key`` or ``invalid key``.
     """
+    check_separators(range_sep, point_suffix)
+    hex_range, dotted_range, point_key, fragment_key = _patterns(range_sep, point_suffix)
     k = F.col(key_col)
-    hex_a = _hex(F.regexp_extract(k, HEX_RANGE, 1))
-    hex_b = _hex(F.regexp_extract(k, HEX_RANGE, 2))
-    dot_a = dotted_to_long(F.regexp_extract(k, DOTTED_RANGE, 1))
-    dot_b = dotted_to_long(F.regexp_extract(k, DOTTED_RANGE, 2))
-    is_hex = k.rlike(HEX_RANGE)
-    is_dotted = k.rlike(DOTTED_RANGE)
+    hex_a = _hex(F.regexp_extract(k, hex_range, 1))
+    hex_b = _hex(F.regexp_extract(k, hex_range, 2))
+    dot_a = dotted_to_long(F.regexp_extract(k, dotted_range, 1))
+    dot_b = dotted_to_long(F.regexp_extract(k, dotted_range, 2))
+    is_hex = k.rlike(hex_range)
+    is_dotted = k.rlike(dotted_range)
     first = F.when(is_hex, hex_a).when(is_dotted, dot_a)
     second = F.when(is_hex, hex_b).when(is_dotted, dot_b)
     kind = (F.when(is_hex | is_dotted, F.lit("range"))
-            .when(k.rlike(POINT_KEY), F.lit("point"))
-            .when(k.rlike(FRAGMENT_KEY), F.lit("fragment"))
+            .when(k.rlike(point_key), F.lit("point"))
+            .when(k.rlike(fragment_key), F.lit("fragment"))
             .otherwise(F.lit("invalid")))
     return (
         df.withColumn("_first", first).withColumn("_second", second)

@@ -2,13 +2,14 @@
 bucketed tables."""
 
 from .bucketed import read_copartitioned, write_copartitioned
-from .kvtext import job_output_records, read_job_folders, read_kv_text, split_kv, write_kv_text
+from .kvtext import (job_output_records, read_job_folders, read_kv_text, read_long_pairs, split_kv,
+                     write_kv_text)
 from .lines import read_lines, write_lines
 from .seqfile import read_sequence_file, write_sequence_file
 from .tables import read_table
 
 __all__ = [
     "read_copartitioned", "write_copartitioned", "job_output_records", "read_job_folders",
-    "read_kv_text", "split_kv", "write_kv_text", "read_lines", "write_lines",
+    "read_kv_text", "read_long_pairs", "split_kv", "write_kv_text", "read_lines", "write_lines",
     "read_sequence_file", "write_sequence_file", "read_table",
 ]

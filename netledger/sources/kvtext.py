@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import split_first
+from ..functions.text import split_first, strict_long_or_fail
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,13 @@ def read_kv_text(spark: SparkSession, paths: str | list[str], sep: str = "\t") -
     return lines.select(key.alias("key"), value.alias("value"))
 
 
+def read_long_pairs(spark: SparkSession, paths: str | list[str], sep: str = "\t") -> DataFrame:
+    """Read ``key SEP value`` text as ``key:long, value:long``; one bad number fails the job."""
+    pairs = read_kv_text(spark, paths, sep)
+    return pairs.select(strict_long_or_fail("key", "key").alias("key"),
+                        strict_long_or_fail("value", "value").alias("value"))
+
+
 def write_kv_text(df: DataFrame, path: str, key: str = "key", value: str = "value", sep: str = "\t",
                   overwrite: bool = False) -> None:
     """Write ``key SEP value`` part files; an existing folder is an error unless ``overwrite``."""

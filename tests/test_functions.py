@@ -139,3 +139,12 @@ def test_payload_fields(spark):
     got = df.select(request_time("p").cast("string"), status_code("p"), response_bytes("p")).collect()
     assert [tuple(r) for r in got] == [("2026-11-05 04:50:21", "200", 91249), (None, "304", None),
                                        (None, "404", 12), (None, None, None)]
+
+
+def test_range_keys_with_other_separators(spark):
+    keys = ["00000000^ffffffff", "7f000001^c0a80001", "7f000001_", "c0a80001", "7f000001^"]
+    df = spark.createDataFrame([(k,) for k in keys], "range_key string")
+    got = [r.kind for r in decode_range_keys(df, range_sep="^", point_suffix="_").collect()]
+    assert got == ["range", "range", "point", "invalid", "invalid"]
+    with pytest.raises(ValueError):
+        decode_range_keys(df, range_sep=";", point_suffix=":")

@@ -125,3 +125,17 @@ def test_chain_stages_funnel(spark):
                                        ("small", lambda d: d.filter("id < 10"))])
     assert result.count() == 10
     assert funnel() == [("even", 100, 50), ("double", 50, 100), ("small", 100, 10)]
+
+
+def test_read_long_pairs_is_strict(spark, tmp_path):
+    from netledger.sources import read_long_pairs
+
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "part-00000").write_text("17\t90210\n-3\t+4\n")
+    assert sorted(map(tuple, read_long_pairs(spark, str(good)).collect())) == [(-3, 4), (17, 90210)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "part-00000").write_text("17\t90210\n1.5\t2\n")
+    with pytest.raises(Exception, match="1.5"):
+        read_long_pairs(spark, str(bad)).collect()
