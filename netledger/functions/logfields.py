@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BRACKETED = r"^[^\[]*\[([^\]]*)\]"
-_TIME_TEXT = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000\z"
+# The text between the first '[' and the next ']' must be exactly "dd/Mon/yyyy:HH:MM:SS +0000".
+_BRACKETED_TIME = r"^[^\[]*\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) \+0000\]"
 _STATUS = r"\" ([0-9]{3}) "
 _BYTES = r"\" [0-9]{3} ([^ ]*)"
 
@@ -23,12 +23,8 @@ def _col(c: Column | str) -> Column:
 
 def request_time(payload: Column | str) -> Column:
     """Request timestamp (UTC) of a payload, or NULL."""
-    p = _col(payload)
-    text = F.regexp_extract(p, _BRACKETED, 1)
-    return F.when(
-        text.rlike(_TIME_TEXT),
-        F.try_to_timestamp(text.substr(1, 20), F.lit("dd/MMM/yyyy:HH:mm:ss")),
-    )
+    text = F.regexp_extract(_col(payload), _BRACKETED_TIME, 1)
+    return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss"))
 
 
 def status_code(payload: Column | str) -> Column:

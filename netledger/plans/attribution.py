@@ -246,14 +246,15 @@ def _distinct_attributed(spark: SparkSession, tables_dir: str, keep: tuple[str,
     return attribute(lines, valid_ranges(networks))
 
 
-def _per_name_lines(matches: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (name, line): a line inside two ranges of one name counts once."""
-    return matches.dropDuplicates(["name", *extra, "file_name", "offset"])
+def _per_name_lines(matches: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (name, line) with ``columns`` (all derived from the line): a line inside two
+    ranges of one name, or delivered twice, counts once."""
+    return matches.select("name", "file_name", "offset", *columns).distinct()
 
 
 def network_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, distinct clients and bytes served per network name (NULL name its own group)."""
-    per_name = _per_name_lines(_distinct_attributed(spark, tables_dir))
+    per_name = _per_name_lines(_distinct_attributed(spark, tables_dir), ("ip", "bytes"))
     return per_name.groupBy("name").agg(
         F.count(F.lit(1)).alias("requests"), F.countDistinct("ip").alias("clients"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
@@ -273,7 +274,7 @@ def approx_distinct_clients_by_network(spark: SparkSession, tables_dir: str, lg_
 
 def approx_response_size_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of response bytes per network name."""
-    per_name = _per_name_lines(_distinct_attributed(spark, tables_dir)).filter(F.col("bytes").isNotNull())
+    per_name = _per_name_lines(_distinct_attributed(spark, tables_dir), ("bytes",)).filter(F.col("bytes").isNotNull())
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
     return (per_name.groupBy("name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("name", "n", *[F.col("_q")[i].cast("double").alias(a) for i, a in enumerate(("p50", "p90", "p99"))]))
@@ -284,7 +285,7 @@ def top_networks_by_requests(spark: SparkSession, tables_dir: str, top: int = 10
     matches = (_distinct_attributed(spark, tables_dir)
                .filter(F.col("request_time").isNotNull() & F.col("name").isNotNull())
                .withColumn("day", F.to_date("request_time")))
-    counts = _per_name_lines(matches).groupBy("day", "name").agg(F.count(F.lit(1)).alias("requests"))
+    counts = _per_name_lines(matches, ("day",)).groupBy("day", "name").agg(F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("day").orderBy(F.col("requests").desc(), F.col("name").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
             .select("day", F.col("rank").cast("int"), "name", "requests"))
@@ -296,7 +297,7 @@ def network_status_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
                .filter(F.col("request_time").isNotNull() & F.col("status").isNotNull())
                .withColumn("hour", F.date_trunc("hour", "request_time"))
                .withColumn("status_class", F.concat(F.substring("status", 1, 1), F.lit("xx"))))
-    return (_per_name_lines(matches).groupBy("name", "hour", "status_class")
+    return (_per_name_lines(matches, ("hour", "status_class")).groupBy("name", "hour", "status_class")
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
@@ -304,7 +305,7 @@ def network_daily_unique_clients(spark: SparkSession, tables_dir: str) -> DataFr
     """Exact distinct client addresses and requests per request day and network name."""
     matches = (_distinct_attributed(spark, tables_dir).filter(F.col("request_time").isNotNull())
                .withColumn("day", F.to_date("request_time")))
-    return (_per_name_lines(matches).groupBy("day", "name")
+    return (_per_name_lines(matches, ("day", "ip")).groupBy("day", "name")
             .agg(F.countDistinct("ip").alias("clients"), F.count(F.lit(1)).alias("requests")))
 
 
@@ -313,7 +314,7 @@ def range_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, networks = _inputs(spark, tables_dir)
     ranges = valid_ranges(networks).distinct()
     lines = valid_log(log).select("file_name", "offset", "ip")
-    pairs = attribute(lines, ranges).dropDuplicates(["range_begin", "range_end", "name", "file_name", "offset"])
+    pairs = attribute(lines, ranges).distinct()
     hits = (pairs.groupBy("range_begin", "range_end", "name")
             .agg(F.count(F.lit(1)).alias("hits"), F.countDistinct("ip").alias("clients")))
     h = hits.select(*[F.col(c).alias(f"_h_{c}") for c in hits.columns])

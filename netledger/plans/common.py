@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ipv4 import long_to_dotted, parse_client_address
+from ..functions.ipv4 import client_address, long_to_dotted, parse_client_address
 from ..functions.logfields import request_time, response_bytes, status_code
 from ..functions.rangekeys import decode_range_keys
 from ..operators.range_join import range_join
@@ -24,13 +24,28 @@ def parse_log(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def valid_log(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Log rows with a valid client address (repeats kept)."""
-    return parse_log(log, keep).filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    """Log rows with a valid client address (repeats kept): ``file_name, offset, ip, payload``.
+
+    The payload of a valid row is simply the text after the first space; defining it without
+    reference to the address keeps the address parse from being inlined into every expression
+    derived from the payload.
+    """
+    ip, _ = client_address("line")
+    ln = F.col("line")
+    return (log.select("file_name", "offset", *keep, "line").withColumn("ip", ip)
+            .filter(F.col("ip").isNotNull())
+            .withColumn("payload", ln.substr(F.instr(ln, " ") + 1, F.length(ln) + 1))
+            .drop("line"))
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per (file_name, offset): re-delivered copies of a line are identical."""
-    return df.dropDuplicates(LINE_KEY)
+    """One row per (file_name, offset).
+
+    Rows sharing (file_name, offset) are identical copies and every other column is derived
+    from them, so a distinct over the projected columns keeps exactly one row per line. Unlike
+    keeping the first row per key, it plans as a hash aggregate with map-side combining.
+    """
+    return df.distinct()
 
 
 def with_request_fields(df: DataFrame, payload: str = "payload") -> DataFrame:

@@ -16,8 +16,8 @@ TASK = ["job_id", "stage_no", "task_no"]
 
 
 def attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Task attempts, one row per attempt id."""
-    return read_table(spark, tables_dir, "task_attempts").dropDuplicates(["attempt_id"])
+    """Task attempts, one row per attempt id (repeated reports of an attempt are identical rows)."""
+    return read_table(spark, tables_dir, "task_attempts").distinct()
 
 
 def task_retry_rate_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:

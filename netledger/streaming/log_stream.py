@@ -101,8 +101,8 @@ def stream_hourly_counts(spark: SparkSession, landing_dir: str, networks: DataFr
         (late.select("file_name", "offset", "ingested_at", "request_time").write.mode("overwrite")
          .parquet(f"{out_dir}/late/batch={batch_id}"))
         matched = (attribute(on_time.select("file_name", "offset", "ip", "request_time"), ranges, **join_options)
-                   .withColumn("hour", F.date_trunc("hour", "request_time"))
-                   .dropDuplicates(["name", "file_name", "offset"]))
+                   .select("name", "file_name", "offset", F.date_trunc("hour", "request_time").alias("hour"))
+                   .distinct())
         (matched.groupBy("name", "hour").agg(F.count(F.lit(1)).alias("requests"))
          .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
 
