@@ -120,7 +120,7 @@ def test_approximate_reports_within_error(spark, data_root, tables):
               for r in attribution.approx_distinct_clients_by_network(spark, tables_dir).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[n] - exact[n]) <= 0.05 * exact[n] for n in exact)
-    matches = attribution._per_name_lines(attribution._distinct_attributed(spark, tables_dir))
+    matches = attribution._per_name_lines(attribution._distinct_attributed(spark, tables_dir), ("bytes",))
     values = {}
     for r in matches.filter(F.col("bytes").isNotNull()).select("name", "bytes").collect():
         values.setdefault(r.name, []).append(r.bytes)
