@@ -241,3 +241,26 @@ def test_sampled_split_points_balance(spark):
     assert len(splits) == 2 and splits[0] <= splits[1]
     sizes = [splits[0], splits[1] - splits[0], 3000 - splits[1]]
     assert all(0.2 * 3000 <= s <= 0.5 * 3000 for s in sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_hot_bins_equal_brute_force(spark, how):
+    rnd = random.Random(21)
+    ranges = [(b, b + rnd.choice([0, 5, 300, 3000])) for b in (rnd.randrange(0, 4000) for _ in range(50))]
+    ranges += [(1000, 1200), (1100, 1100)]
+    points = [1100] * 400 + [rnd.randrange(0, 6000) for _ in range(300)]  # one hot address
+    rdf = spark.createDataFrame(ranges, "range_begin long, range_end long")
+    pdf = spark.createDataFrame([(p, i) for i, p in enumerate(points)], "ip long, row long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = range_join(pdf, rdf, bin_bits=6, strategy="shuffle", salt=4, hot_bin_rows=50, how=how)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.row, r.range_begin, r.range_end) for r in joined.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "_psalt" in plan
+    want = []
+    for i, p in enumerate(points):
+        hits = [(b, e) for b, e in ranges if b <= p <= e]
+        want += [(i, b, e) for b, e in hits] or ([(i, None, None)] if how == "left" else [])
+    assert got == sorted(want, key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2] or 0))
