@@ -48,17 +48,23 @@ def parse_access_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def load_log_once(incoming: DataFrame, table_path: str) -> DataFrame:
     """Append lines of ``incoming`` whose (file_name, offset) the stored log table lacks.
 
-    Copies inside the batch are dropped too, so reruns and re-deliveries add nothing twice.
+    The table is partitioned by ingestion day. A re-delivered line keeps its ingestion time,
+    so a batch is anti-joined only against the day partitions it touches (partition pruning),
+    not the whole history. Copies inside the batch are dropped too, so reruns and
+    re-deliveries add nothing twice.
     """
     spark = incoming.sparkSession
-    batch = distinct_lines(incoming.select("file_name", "offset", "line", "ingested_at"))
+    batch = distinct_lines(incoming.select("file_name", "offset", "line", "ingested_at")).withColumn(
+        "ingest_day", F.to_date("ingested_at"))
     try:
-        seen = spark.read.parquet(table_path).select("file_name", "offset")
+        stored = spark.read.parquet(table_path)
     except AnalysisException:
-        seen = None
-    if seen is not None:
+        stored = None
+    if stored is not None:
+        days = [r[0] for r in batch.select("ingest_day").distinct().collect()]
+        seen = stored.filter(F.col("ingest_day").isin(days)).select("file_name", "offset")
         batch = batch.join(seen, ["file_name", "offset"], "left_anti")
-    batch.write.mode("append").parquet(table_path)
+    batch.write.mode("append").partitionBy("ingest_day").parquet(table_path)
     return spark.read.parquet(table_path)
 
 

@@ -139,3 +139,17 @@ def test_read_long_pairs_is_strict(spark, tmp_path):
     (bad / "part-00000").write_text("17\t90210\n1.5\t2\n")
     with pytest.raises(Exception, match="1.5"):
         read_long_pairs(spark, str(bad)).collect()
+
+
+def test_log_table_load_is_idempotent(spark, tmp_path):
+    from netledger.plans.logs import load_log_once
+
+    # Made-up lines; the second load re-delivers one line and adds one new line.
+    first = spark.createDataFrame([("a", 0, "x", "2026-11-02 01:00:00"), ("a", 0, "x", "2026-11-02 01:00:00"),
+                                   ("b", 5, "y", "2026-11-03 02:00:00")], "file_name string, offset long, line string, t string")
+    second = spark.createDataFrame([("b", 5, "y", "2026-11-03 02:00:00"), ("c", 9, "z", "2026-11-03 03:00:00")],
+                                   "file_name string, offset long, line string, t string")
+    path = str(tmp_path / "log")
+    for df in (first, first, second, second):
+        table = load_log_once(df.withColumn("ingested_at", F.to_timestamp("t")).drop("t"), path)
+    assert sorted((r.file_name, r.offset) for r in table.collect()) == [("a", 0), ("b", 5), ("c", 9)]
