@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .range_join import range_join
 
 
@@ -26,6 +27,7 @@ def coverage_intervals(ranges: DataFrame, begin: str = "range_begin", end: str =
     per partition.
     """
     spark = ranges.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = ranges.select(F.col(begin).alias("b"), F.col(end).alias("e")).filter("b <= e").distinct()
     tagged = (pairs.repartitionByRange(n, "b", "e")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keyfields import KeyField, key_span, numeric_prefix
+from ..session import ensure_checkpoint_dir
 
 
 def number_rows(df: DataFrame, order_by: list[Column | str] | None = None, col: str = "pos",
@@ -21,6 +22,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str] | None = None, col:
 
     Rows that tie on every ordering column may take either position.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df
     if order_by:
         n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -119,6 +121,7 @@ def previous_in_order(df: DataFrame, key: str, order_by: list[str], value: str,
     key, from a table with one row per partition. ``order_by`` columns must be non-null and
     ascending.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, key, *order_by)
               .withColumn("_pid", F.spark_partition_id())
