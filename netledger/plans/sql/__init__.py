@@ -14,10 +14,10 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def load(name: str) -> str:
-    """SQL of ``name`` with its includes expanded."""
+def expand(sql: str) -> str:
+    """Replace each ``-- include: <step>`` line of ``sql`` with the shared step's SQL."""
     out = []
-    for line in _read(name).splitlines():
+    for line in sql.splitlines():
         if line.startswith("-- include: "):
             out.append(load("_" + line.split(": ", 1)[1].strip()))
         else:
@@ -25,6 +25,11 @@ def load(name: str) -> str:
     return "\n".join(out)
 
 
+def load(name: str) -> str:
+    """SQL of ``name`` with its includes expanded."""
+    return expand(_read(name))
+
+
 def reference_sql() -> dict[str, str]:
     """Every job with reference SQL, by job name."""
     names = sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
