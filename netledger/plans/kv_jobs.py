@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import strict_long, strict_long_or_fail
+from ..functions.text import split_first, strict_long, strict_long_or_fail
 from ..operators.grouping import (bucket_stats, format_bucket_line, group_size_profile, merge_values_csv,
                                   secondary_sort_groups)
 from ..operators.ordering import number_rows, sampled_split_points as choose_split_points, total_order_sort
@@ -189,3 +189,26 @@ def reduce_sorted_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = runs_records(_records(spark, tables_dir, "runs"))
     return reduce_groups(records, ["primary"], ["item", "value"], run_gaps,
                          "primary string, items long, first_item long, last_item long, gaps long")
+
+
+def job_output_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counter report per job-output dataset: stored lines, lines in committed part files and
+    in other files (logs, temporary attempts, checksums), and among committed lines those
+    without a TAB and those whose key is or is not a strict integer. Every name is present for
+    every dataset, 0 when nothing counts."""
+    lines = read_table(spark, tables_dir, "kv_lines")
+    dataset = F.regexp_extract("path", r"^jobs/([^/]+)/", 1)
+    committed = F.col("path").rlike(r"^jobs/[^/]+/part-[0-9]+\z")
+    key, _ = split_first(F.col("line"))
+    numeric = strict_long(key).isNotNull()
+    counters = {
+        "lines": F.lit(True), "committed": committed, "other files": ~committed,
+        "no tab": committed & (F.instr("line", "\t") == 0),
+        "numeric key": committed & numeric, "text key": committed & ~numeric,
+    }
+    agg = lines.groupBy(dataset.alias("dataset")).agg(
+        *[F.count_if(c).alias(f"_c{i}") for i, c in enumerate(counters.values())])
+    entries = F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"_c{i}").cast("long").alias("value"))
+                        for i, n in enumerate(counters)])
+    return agg.select("dataset", F.explode(entries).alias("_e")).select(
+        "dataset", F.col("_e.name").alias("name"), F.col("_e.value").alias("value"))
