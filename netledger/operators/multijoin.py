@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ordering import number_within_groups
+
 
 def dup_label(index: Column, count: Column) -> Column:
     """``[i of n]`` for keys that repeat, NULL for unique ones."""
@@ -118,13 +120,11 @@ def join_arity_histogram(inputs: list[tuple[str, DataFrame]], key: str) -> DataF
     return joined.select(key, arity.cast("int").alias("arity"), rows.alias("rows"))
 
 
-def number_duplicates(df: DataFrame, keys: list[str], order_by: list[Column | str]) -> DataFrame:
-    """Add ``dup_index`` (1..n in ``order_by``), ``dup_count`` and ``dup_label`` per key group."""
-    w = Window.partitionBy(*keys)
-    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
-    return (df.withColumn("dup_index", F.row_number().over(w.orderBy(*order)).cast("long"))
-            .withColumn("dup_count", F.count(F.lit(1)).over(w))
-            .withColumn("dup_label", dup_label(F.col("dup_index"), F.col("dup_count"))))
+def number_duplicates(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """Add ``dup_index`` (1..n by ``order_by``, NULLs first), ``dup_count`` and ``dup_label`` per
+    key group. A hot key is numbered across several tasks (see ``number_within_groups``)."""
+    numbered = number_within_groups(df, keys, order_by, col="dup_index", count_col="dup_count")
+    return numbered.withColumn("dup_label", dup_label(F.col("dup_index"), F.col("dup_count")))
 
 
 def union_inputs(dfs: list[DataFrame], tag: str | None = None, names: list[str] | None = None) -> DataFrame:

@@ -137,3 +137,35 @@ def previous_in_order(df: DataFrame, key: str, order_by: list[str], value: str,
     from_carry = F.when(F.col("_carry.k") == F.col(key), F.col("_carry.v"))
     return (joined.withColumn(out, F.when(F.col("_first"), from_carry).otherwise(F.col("_lag")))
             .drop("_pid", "_lag", "_first", "_carry"))
+
+
+def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str], col: str = "row_no",
+                         count_col: str = "group_rows", partitions: int | None = None) -> DataFrame:
+    """Add ``col`` (1-based position of a row in its ``keys`` group by ``order_by``, NULLs first)
+    and ``count_col`` (rows of the group), safe for hot groups.
+
+    Equivalent to ``row_number()`` and ``count(*)`` over ``partition by keys``, but rows are
+    range-partitioned on ``(*keys, *order_by)``, so one group may span several tasks. Each task
+    numbers its own slice; the rows of the same group in earlier partitions come from a table
+    with one row per (group, partition). Rows tied on every column may swap positions.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    tagged = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
+    slices = tagged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy(*keys)
+    prior = (slices.withColumn("_before", F.coalesce(
+                 F.sum("_n").over(by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("_total", F.sum("_n").over(by_key))
+             .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_pid").alias("_k_pid"), "_before", "_total"))
+    cond = F.col("_pid") == F.col("_k_pid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = local.join(prior, cond)
+    return (joined.withColumn(col, (F.col("_before") + F.col("_local")).cast("long"))
+            .withColumn(count_col, F.col("_total").cast("long"))
+            .drop("_pid", "_local", "_k_pid", "_before", "_total", *[f"_k_{k}" for k in keys]))

@@ -68,9 +68,7 @@ def join_arity_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def number_duplicate_host_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label records repeating a (source, host) key with ``[i of n]``, ordered by fact id."""
     facts = _facts(spark, tables_dir)
-    order = [F.col("fact_id").asc_nulls_first(), F.col("recorded_at").asc_nulls_first(),
-             F.col("value").asc_nulls_first()]
-    return number_duplicates(facts, ["source", "host"], order).select(
+    return number_duplicates(facts, ["source", "host"], ["fact_id", "recorded_at", "value"]).select(
         "fact_id", "source", "host", "value", "dup_index", "dup_count", "dup_label")
 
 

@@ -264,3 +264,23 @@ def test_salted_hot_bins_equal_brute_force(spark, how):
         hits = [(b, e) for b, e in ranges if b <= p <= e]
         want += [(i, b, e) for b, e in hits] or ([(i, None, None)] if how == "left" else [])
     assert got == sorted(want, key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2] or 0))
+
+
+def test_number_within_groups_with_a_hot_key(spark):
+    from netledger.operators.multijoin import number_duplicates
+
+    rnd = random.Random(8)
+    rows = [("hot" if rnd.random() < 0.4 else f"k{rnd.randrange(30)}", rnd.choice([None, *range(50)]), i % 3)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, a long, b long")
+    got = number_duplicates(df, ["k"], ["a", "b"]).collect()
+    groups = {}
+    for r in got:
+        groups.setdefault(r.k, []).append(r)
+    for k, rs in groups.items():
+        rs.sort(key=lambda r: r.dup_index)
+        assert [r.dup_index for r in rs] == list(range(1, len(rs) + 1))
+        assert all(r.dup_count == len(rs) for r in rs)
+        keyed = [((r.a is not None, r.a or 0), r.b) for r in rs]
+        assert keyed == sorted(keyed)
+        assert all((r.dup_label is None) == (len(rs) == 1) for r in rs)
