@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordering import number_within_groups
+from .ordering import largest_groups, number_within_groups
 
 
 def dup_label(index: Column, count: Column) -> Column:
@@ -25,19 +25,23 @@ def dup_label(index: Column, count: Column) -> Column:
     return F.when(count > 1, F.format_string("[%d of %d]", index, count))
 
 
-def _ranked(df: DataFrame, key: str, name: str, payload: list[str], order_by: list[str]) -> DataFrame:
+def _ranked(df: DataFrame, key: str, name: str, payload: list[str], order_by: list[str],
+            largest: int | None = None) -> DataFrame:
     """Payload plus, per row: rows of its key ordered strictly before it (``_c``), rows tied with
-    it (``_m``), its index among those ties (``_i``) and the rows of its key (``_n``)."""
-    by_key = Window.partitionBy(key)
-    ordered = by_key.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    rank = F.rank().over(ordered)
-    return df.select(
+    it (``_m``), its index among those ties (``_i``) and the rows of its key (``_n``).
+
+    Numbered with :func:`number_within_groups`, so a key with a large share of the rows is
+    spread over several tasks.
+    """
+    numbered = number_within_groups(df.select(key, *payload), [key], order_by, col="_row", count_col="_rows",
+                                    rank_col="_rank", ties_col="_ties", largest=largest)
+    return numbered.select(
         key,
         *[F.col(c).alias(f"{name}_{c}") for c in payload],
-        (rank - 1).cast("long").alias(f"_{name}_c"),
-        F.count(F.lit(1)).over(ordered.rangeBetween(Window.currentRow, Window.currentRow)).alias(f"_{name}_m"),
-        (F.row_number().over(ordered) - rank).cast("long").alias(f"_{name}_i"),
-        F.count(F.lit(1)).over(by_key).alias(f"_{name}_n"),
+        (F.col("_rank") - 1).alias(f"_{name}_c"),
+        F.col("_ties").cast("long").alias(f"_{name}_m"),
+        (F.col("_row") - F.col("_rank")).alias(f"_{name}_i"),
+        F.col("_rows").alias(f"_{name}_n"),
     )
 
 
@@ -54,7 +58,11 @@ def multi_join(inputs: list[tuple[str, DataFrame]], key: str, payload: list[str]
     if how not in ("inner", "full"):
         raise ValueError("how must be 'inner' or 'full'")
     order_by = order_by or payload[:1]
-    ranked = [_ranked(df, key, name, payload, order_by) for name, df in inputs]
+    if number:
+        sizes = largest_groups([df for _, df in inputs], [key])
+        ranked = [_ranked(df, key, name, payload, order_by, size) for (name, df), size in zip(inputs, sizes)]
+    else:
+        ranked = [df.select(key, *[F.col(c).alias(f"{name}_{c}") for c in payload]) for name, df in inputs]
     joined = reduce(lambda left, right: left.join(right, on=key, how=how), ranked)
     cols = [key] + [f"{name}_{c}" for name, _ in inputs for c in payload]
     if not number:

@@ -139,8 +139,37 @@ def previous_in_order(df: DataFrame, key: str, order_by: list[str], value: str,
             .drop("_pid", "_lag", "_first", "_carry"))
 
 
+def largest_groups(dfs: list[DataFrame], keys: list[str]) -> list[int]:
+    """Rows of the largest ``keys`` group of each input, measured in one job."""
+    parts = [d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_m"))
+             .withColumn("_i", F.lit(i)) for i, d in enumerate(dfs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r["_i"]: r["_m"] or 0 for r in union.collect()}
+    return [int(found.get(i, 0)) for i in range(len(dfs))]
+
+
+HOT_GROUP_CONF = "spark.netledger.hotGroupRows"
+DEFAULT_HOT_GROUP_ROWS = 5_000_000
+
+
+def _plain_numbering(df: DataFrame, keys: list[str], order: list[Column], col: str, count_col: str,
+                     rank_col: str | None, ties_col: str | None) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df.withColumn(col, F.row_number().over(w).cast("long")).withColumn(
+        count_col, F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long"))
+    if rank_col:
+        out = out.withColumn(rank_col, F.rank().over(w).cast("long"))
+    if ties_col:
+        out = out.withColumn(ties_col, F.count(F.lit(1)).over(w.rangeBetween(Window.currentRow, Window.currentRow)))
+    return out
+
+
 def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str], col: str = "row_no",
-                         count_col: str = "group_rows", partitions: int | None = None) -> DataFrame:
+                         count_col: str = "group_rows", partitions: int | None = None,
+                         rank_col: str | None = None, ties_col: str | None = None,
+                         hot_group_rows: int | None = None, largest: int | None = None) -> DataFrame:
     """Add ``col`` (1-based position of a row in its ``keys`` group by ``order_by``, NULLs first)
     and ``count_col`` (rows of the group), safe for hot groups.
 
@@ -148,14 +177,34 @@ def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str], co
     range-partitioned on ``(*keys, *order_by)``, so one group may span several tasks. Each task
     numbers its own slice; the rows of the same group in earlier partitions come from a table
     with one row per (group, partition). Rows tied on every column may swap positions.
+
+    Equal (keys, order) values always land in one partition, so ties never straddle a slice:
+    ``rank_col`` (SQL ``rank()``) and ``ties_col`` (rows tied with this one) are exact too.
+
+    The largest group is measured first (one pre-aggregated count, skipped when the caller
+    passes ``largest``); when no group exceeds ``hot_group_rows`` a plain window per group is
+    used, since every group then fits one task.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
     order = [F.col(c).asc_nulls_first() for c in order_by]
+    if hot_group_rows is None:
+        hot_group_rows = int(spark.conf.get(HOT_GROUP_CONF, str(DEFAULT_HOT_GROUP_ROWS)))
+    if largest is None:
+        largest = largest_groups([df], keys)[0]
+    if largest <= hot_group_rows:
+        return _plain_numbering(df, keys, order, col, count_col, rank_col, ties_col)
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
+    w = Window.partitionBy("_pid", *keys).orderBy(*order)
+    local = tagged.withColumn("_local", F.row_number().over(w))
+    if rank_col:
+        local = local.withColumn("_lrank", F.rank().over(w))
+    if ties_col:
+        local = local.withColumn(ties_col, F.count(F.lit(1)).over(w.rangeBetween(Window.currentRow,
+                                                                                  Window.currentRow)))
     slices = tagged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(*keys)
     prior = (slices.withColumn("_before", F.coalesce(
@@ -166,6 +215,8 @@ def number_within_groups(df: DataFrame, keys: list[str], order_by: list[str], co
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
     joined = local.join(prior, cond)
+    if rank_col:
+        joined = joined.withColumn(rank_col, (F.col("_before") + F.col("_lrank")).cast("long")).drop("_lrank")
     return (joined.withColumn(col, (F.col("_before") + F.col("_local")).cast("long"))
             .withColumn(count_col, F.col("_total").cast("long"))
             .drop("_pid", "_local", "_k_pid", "_before", "_total", *[f"_k_{k}" for k in keys]))

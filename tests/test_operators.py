@@ -157,7 +157,16 @@ def test_join_goldens(spark):
             assert tuples == sorted(tuples)
 
 
-def test_join_numbering_with_repeated_rows(spark):
+@pytest.mark.parametrize("hot_rows", ["1", "1000000"])
+def test_join_numbering_with_repeated_rows(spark, hot_rows):
+    spark.conf.set("spark.netledger.hotGroupRows", hot_rows)
+    try:
+        check_join_numbering_with_repeated_rows(spark)
+    finally:
+        spark.conf.unset("spark.netledger.hotGroupRows")
+
+
+def check_join_numbering_with_repeated_rows(spark):
     a = spark.createDataFrame([("h", 1), ("h", 1), ("h", 2)], "host string, fact_id long")
     b = spark.createDataFrame([("h", 5), ("h", 4)], "host string, fact_id long")
     rows = multi_join([("x", a), ("y", b)], "host", ["fact_id"]).orderBy("dup_index").collect()
@@ -273,7 +282,13 @@ def test_number_within_groups_with_a_hot_key(spark):
     rows = [("hot" if rnd.random() < 0.4 else f"k{rnd.randrange(30)}", rnd.choice([None, *range(50)]), i % 3)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, a long, b long")
-    got = number_duplicates(df, ["k"], ["a", "b"]).collect()
+    spark.conf.set("spark.netledger.hotGroupRows", "100")
+    try:
+        got = number_duplicates(df, ["k"], ["a", "b"]).collect()
+        plain = number_duplicates(df, ["k"], ["a", "b"]).count()
+    finally:
+        spark.conf.unset("spark.netledger.hotGroupRows")
+    assert plain == len(got) == 3000
     groups = {}
     for r in got:
         groups.setdefault(r.k, []).append(r)
