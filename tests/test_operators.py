@@ -299,3 +299,22 @@ def test_number_within_groups_with_a_hot_key(spark):
         keyed = [((r.a is not None, r.a or 0), r.b) for r in rs]
         assert keyed == sorted(keyed)
         assert all((r.dup_label is None) == (len(rs) == 1) for r in rs)
+
+
+def test_union_inputs_keeps_every_row_and_tags_sources(spark):
+    from netledger.operators import union_inputs
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k long, v string")
+    b = spark.createDataFrame([(2, 3.5)], "k long, w double")
+    got = sorted(tuple(r) for r in union_inputs([a, b], tag="src", names=["a", "b"]).select("k", "v", "w", "src")
+                 .collect())
+    assert got == [(1, "x", None, "a"), (1, "x", None, "a"), (2, None, 3.5, "b")]
+
+
+def test_bucket_line_format(spark):
+    from netledger.operators.grouping import format_bucket_line
+
+    df = spark.createDataFrame([(-9, -4), (9, -1), (123, 7)], "key long, value long")
+    lines = sorted(r.value for r in format_bucket_line(bucket_stats(df)).collect())
+    assert lines == ["  -9\t          -2   2           -4           -1            3",
+                     " 123\t           7   1            7            7            0"]
