@@ -24,9 +24,12 @@ def number_rows(df: DataFrame, order_by: list[Column | str] | None = None, col:
     """
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df
-    if order_by:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    if order_by and partitions:
+        ordered = df.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
+    elif order_by:
+        # A global sort is range-partitioned too, and adaptive execution may merge adjacent
+        # small partitions, which keeps them in order.
+        ordered = df.orderBy(*order_by)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
