@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 def request_time(payload: Column | str) -> Column:
     """Request timestamp (UTC) of a payload, or NULL."""
     text = F.regexp_extract(_col(payload), _BRACKETED_TIME, 1)
-    return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss"))
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
 def status_code(payload: Column | str) -> Column:

@@ -1,7 +1,8 @@
 """User-function surfaces: per-record mapping, ordered group reduction and staged pipelines.
 
 These are the only operators that run user Python per record. They use Arrow-batched
-``mapInPandas``, keep state per task, and stream groups instead of materialising them.
+``mapInArrow``, keep state per task, and stream groups instead of materialising them. Values reach
+user code as plain Python objects: whole numbers stay exact and NULL is ``None``.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ import itertools
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -37,12 +39,13 @@ def map_records(df: DataFrame, fn: Callable[[dict, Any], Iterable[dict]], schema
     out_schema = _schema(schema, df.sparkSession)
     full = StructType(list(out_schema.fields) + [StructField("error_class", StringType(), True)])
     names = [f.name for f in out_schema.fields]
+    arrow = to_arrow_schema(full)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = setup() if setup else None
         buf: list[dict] = []
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
+        for batch in batches:
+            for rec in batch.to_pylist():
                 try:
                     produced = [dict(r, error_class=None) for r in fn(rec, state)]
                 except skip as exc:
@@ -51,12 +54,12 @@ def map_records(df: DataFrame, fn: Callable[[dict, Any], Iterable[dict]], schema
                     produced = [dict.fromkeys(names) | {"error_class": type(exc).__name__}]
                 buf.extend(produced)
                 if len(buf) >= batch_rows:
-                    yield pd.DataFrame(buf, columns=names + ["error_class"])
+                    yield pa.RecordBatch.from_pylist(buf, arrow)
                     buf = []
         if buf:
-            yield pd.DataFrame(buf, columns=names + ["error_class"])
+            yield pa.RecordBatch.from_pylist(buf, arrow)
 
-    return df.mapInPandas(run, full)
+    return df.mapInArrow(run, full)
 
 
 def reduce_sorted_groups(df: DataFrame, group_by: list[str], order_by: list[str],
@@ -68,25 +71,25 @@ def reduce_sorted_groups(df: DataFrame, group_by: list[str], order_by: list[str]
     each task then streams its rows, so a group is never held in memory unless ``fn`` does.
     """
     out_schema = _schema(schema, df.sparkSession)
-    names = [f.name for f in out_schema.fields]
+    arrow = to_arrow_schema(out_schema)
     prepared = df.repartition(*group_by).sortWithinPartitions(*group_by, *order_by)
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
-        for pdf in batches:
-            yield from pdf.to_dict("records")
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            yield from batch.to_pylist()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buf: list[dict] = []
         for key, group in itertools.groupby(rows(batches), key=lambda r: tuple(r[g] for g in group_by)):
             for out in fn(key, group):
                 buf.append(out)
                 if len(buf) >= batch_rows:
-                    yield pd.DataFrame(buf, columns=names)
+                    yield pa.RecordBatch.from_pylist(buf, arrow)
                     buf = []
         if buf:
-            yield pd.DataFrame(buf, columns=names)
+            yield pa.RecordBatch.from_pylist(buf, arrow)
 
-    return prepared.mapInPandas(run, out_schema)
+    return prepared.mapInArrow(run, out_schema)
 
 
 def chain_stages(df: DataFrame, stages: list[tuple[str, Callable[[DataFrame], DataFrame]]]

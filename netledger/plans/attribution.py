@@ -181,8 +181,8 @@ def daily_attribution_append(spark: SparkSession, tables_dir: str, day: str | No
     """Attribute one ingestion day (or, with ``day=None``, every day) into a day-partitioned table.
 
     Input rows are those ingested on the day, re-delivered copies kept once. The day's partition
-    of ``table_path`` is replaced (dynamic partition overwrite), so a rerun touches no other
-    day; reject counts for the day go to ``{table_path}_rejects``. Returns the stored table.
+    of ``table_path`` is written as a folder of its own, also when nothing matched, so a rerun
+    replaces that day and touches no other; ``day=None`` replaces the whole table. Reject counts for the day go to ``{table_path}_rejects``. Returns the stored table.
     """
     table_path = table_path or output_path(spark, "attribution-daily")
     log, networks = _inputs(spark, tables_dir)
@@ -192,19 +192,17 @@ def daily_attribution_append(spark: SparkSession, tables_dir: str, day: str | No
     log = distinct_lines(log)
     matches = render_matches(attribute(valid_log(log, keep=("ingest_day",)), valid_ranges(networks),
                                        **join_options), extra=("ingest_day",))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        matches.write.mode("overwrite").partitionBy("ingest_day").parquet(table_path)
-        parsed = parse_log(log, keep=("ingest_day",))
-        rejects = (parsed.groupBy("ingest_day")
-                   .agg(F.count(F.lit(1)).alias("total"),
-                        F.count_if(F.col("reject_reason") == "no address").alias("no_address"),
-                        F.count_if(F.col("reject_reason") == "bad address").alias("bad_address"),
-                        F.count_if(F.col("reject_reason").isNull()).alias("valid")))
-        rejects.write.mode("overwrite").partitionBy("ingest_day").parquet(f"{table_path}_rejects")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    parsed = parse_log(log, keep=("ingest_day",))
+    rejects = (parsed.groupBy("ingest_day")
+               .agg(F.count(F.lit(1)).alias("total"),
+                    F.count_if(F.col("reject_reason") == "no address").alias("no_address"),
+                    F.count_if(F.col("reject_reason") == "bad address").alias("bad_address"),
+                    F.count_if(F.col("reject_reason").isNull()).alias("valid")))
+    for rows, path in ((matches, table_path), (rejects, f"{table_path}_rejects")):
+        if day is None:
+            rows.write.mode("overwrite").partitionBy("ingest_day").parquet(path)
+        else:
+            rows.drop("ingest_day").write.mode("overwrite").parquet(f"{path}/ingest_day={day}")
     stored = spark.read.parquet(table_path)
     if day is not None:
         stored = stored.filter(F.col("ingest_day") == F.lit(day).cast("date"))

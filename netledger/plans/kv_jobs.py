@@ -22,18 +22,18 @@ from ..sources.kvtext import job_output_records, read_kv_text, write_kv_text
 from ..sources.seqfile import read_sequence_file, write_sequence_file
 from ..sources.tables import read_table
 
-DATASETS = ["numbers", "samples", "runs"]
-
-
 def _records(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "kv_lines")
     return job_output_records(lines).filter(F.col("dataset") == dataset)
 
 
 def read_job_output_datasets(spark: SparkSession, tables_dir: str, datasets: list[str] | None = None) -> DataFrame:
-    """Records of every committed part file, tagged with the dataset; absent datasets are warned about."""
+    """Records of every committed part file, tagged with the dataset.
+
+    All datasets are read unless ``datasets`` names some; named ones that are absent are warned about.
+    """
     lines = read_table(spark, tables_dir, "kv_lines")
-    return job_output_records(lines, datasets or DATASETS).select("dataset", "path", "offset", "key", "value")
+    return job_output_records(lines, datasets).select("dataset", "path", "offset", "key", "value")
 
 
 def strict_pairs(records: DataFrame) -> DataFrame:

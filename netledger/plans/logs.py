@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from ..operators.grouping import group_size_profile
 from ..operators.ordering import key_field_columns, number_rows, partition_by_key_fields, previous_in_order
 from ..operators.shards import shard_by_address
 from ..operators.udf import map_records as map_each_record
-from ..session import output_path
+from ..session import output_path, path_exists
 from ..sources.lines import read_lines
 from ..sources.tables import read_table
 from .common import distinct_lines, parse_log, valid_log
@@ -56,11 +55,8 @@ def load_log_once(incoming: DataFrame, table_path: str) -> DataFrame:
     spark = incoming.sparkSession
     batch = distinct_lines(incoming.select("file_name", "offset", "line", "ingested_at")).withColumn(
         "ingest_day", F.to_date("ingested_at"))
-    try:
+    if path_exists(spark, table_path):
         stored = spark.read.parquet(table_path)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
         days = [r[0] for r in batch.select("ingest_day").distinct().collect()]
         seen = stored.filter(F.col("ingest_day").isin(days)).select("file_name", "offset")
         batch = batch.join(seen, ["file_name", "offset"], "left_anti")
@@ -106,7 +102,7 @@ def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late lines reach the store after their request time, per server and lag bucket."""
     lines = distinct_lines(_log(spark, tables_dir).select("file_name", "offset", "line", "ingested_at"))
     lag = F.unix_micros("ingested_at") - F.unix_micros(request_time("line"))
-    lagged = lines.select(F.split("file_name", "/").getItem(1).alias("server"), lag.alias("_lag")).filter(
+    lagged = lines.select(F.get(F.split("file_name", "/"), F.lit(1)).alias("server"), lag.alias("_lag")).filter(
         F.col("_lag").isNotNull())
     bucket = F.lit("early")
     for label, low in LAG_BUCKETS[1:]:

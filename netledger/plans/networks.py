@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from ..functions.rangekeys import encode_range_key
 from ..operators.intervals import coverage_intervals, overlap_pairs, range_depth_histogram
 from ..operators.shards import shard_load as count_shard_load
 from ..operators.shards import split_ranges
-from ..session import ensure_checkpoint_dir, output_path
+from ..session import complete_versions, output_path
 from ..sources.tables import read_table
 from .common import decode_ranges, valid_ranges
 
@@ -112,25 +111,25 @@ def merge_registry(spark: SparkSession, listings: DataFrame, registry_path: str)
 
     New ranges are inserted; for a range in both, the listing that wins the same ordering
     replaces the stored one and ``listings`` takes the incoming count, so rerunning the same
-    input leaves the registry unchanged. The merged table is checkpointed before it replaces
-    the stored one, since a job cannot overwrite the files it is reading.
+    input leaves the registry unchanged.
+
+    Each merge writes a folder ``version=<n>`` beside the one before it. Only finished versions are
+    read, so a merge that was stopped changes nothing and the next one starts from the last whole
+    registry.
     """
-    try:
-        existing = spark.read.parquet(registry_path)
-    except AnalysisException:
-        existing = None
-    if existing is None:
+    versions = complete_versions(spark, registry_path)
+    if not versions:
         merged = listings
     else:
+        existing = spark.read.parquet(f"{registry_path}/version={versions[-1]}")
         both = listings.withColumn("_new", F.lit(1)).unionByName(existing.withColumn("_new", F.lit(0)))
         counts = both.groupBy("range_begin", "range_end").agg(
             F.max(F.struct("_new", "listings")).getField("listings").alias("listings"))
         merged = current_listings(both.drop("listings")).drop("listings").join(
             counts, ["range_begin", "range_end"])
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(registry_path)
-    return spark.read.parquet(registry_path)
+    new = f"{registry_path}/version={versions[-1] + 1 if versions else 0}"
+    merged.write.mode("overwrite").parquet(new)
+    return spark.read.parquet(new)
 
 
 def upsert_network_registry(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:

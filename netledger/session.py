@@ -59,6 +59,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def _hadoop(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any file system that Spark reads."""
+    files, place = _hadoop(spark, path)
+    return files.exists(place)
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the folders ``version=<n>`` below ``path`` whose write was finished, in order."""
+    files, place = _hadoop(spark, path)
+    if not files.exists(place):
+        return []
+    names = [f.getPath().getName() for f in files.listStatus(place)]
+    found = [int(n.partition("=")[2]) for n in names if n.startswith("version=")]
+    return sorted(v for v in found if path_exists(spark, f"{path}/version={v}/_SUCCESS"))
+
+
 def output_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one job's output under the shared output root."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)

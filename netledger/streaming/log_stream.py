@@ -4,17 +4,18 @@ Lines arrive as Parquet files in a landing folder (``file_name, offset, line, in
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes where it left
 off. Outputs are exactly-once:
 
-* append-only outputs use the file sink, whose commit log skips a replayed batch;
-* derived outputs are written by ``foreachBatch`` into a folder per batch id with overwrite, so
-  replaying a batch after a failure rewrites the same folder instead of adding rows.
-
-Re-delivered lines keep their file, offset and ingestion time, so ``dropDuplicatesWithinWatermark``
-on ``(file_name, offset)`` with a watermark on ``ingested_at`` drops every copy while state for a
-line is released once the watermark passes it.
+* every batch writes its results into a folder of its own id with overwrite, so replaying a batch
+  after a failure rewrites the same folder instead of adding rows;
+* lines are recognised by ``(file_name, offset)``. Keys of loaded lines are stored by batch and
+  ingestion day, and a new batch is compared with the days it touches. A re-delivered line keeps
+  its ingestion time, so its copy is found there however late it comes, and a new line is
+  loaded however late it comes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,9 +24,9 @@ from ..functions.ipv4 import parse_client_address
 from ..functions.logfields import request_time
 from ..operators.range_join import DEFAULT_BIN_BITS, choose_broadcast
 from ..plans.common import attribute, render_matches, valid_ranges
+from ..session import path_exists
 
 LOG_SCHEMA = "file_name string, offset long, line string, ingested_at timestamp"
-DEFAULT_DELAY = "1 hour"
 
 
 def read_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -36,10 +37,51 @@ def read_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
     return reader.parquet(landing_dir)
 
 
-def dedupe_stream(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop re-delivered copies of a line (same file_name and offset)."""
-    return (stream.withWatermark("ingested_at", delay)
-            .dropDuplicatesWithinWatermark(["file_name", "offset"]))
+def new_lines(batch: DataFrame, batch_id: int, keys_dir: str) -> DataFrame:
+    """Lines of a batch that no other batch has loaded, once each.
+
+    Keys stored under this batch's own id come from an attempt that failed; they are ignored here and
+    replaced by :func:`store_keys`.
+    """
+    spark = batch.sparkSession
+    lines = batch.dropDuplicates(["file_name", "offset"]).withColumn("ingest_day", F.to_date("ingested_at"))
+    if not path_exists(spark, keys_dir):
+        return lines
+    days = [r[0] for r in lines.select("ingest_day").distinct().collect()]
+    schema = "file_name string, offset long, batch long, ingest_day date"
+    seen = (spark.read.schema(schema).parquet(keys_dir)
+            .filter(F.col("ingest_day").isin(days) & (F.col("batch") != batch_id)).select("file_name", "offset"))
+    return lines.join(seen, ["file_name", "offset"], "left_anti")
+
+
+def store_keys(lines: DataFrame, batch_id: int, keys_dir: str) -> None:
+    """Remember the lines that a batch has loaded."""
+    (lines.select("file_name", "offset", "ingest_day").write.mode("overwrite").partitionBy("ingest_day")
+     .parquet(f"{keys_dir}/batch={batch_id}"))
+
+
+def _each_batch_once(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]):
+    """A writer that hands ``write`` the new lines of every batch, computed once per batch."""
+    keys_dir = f"{checkpoint.rstrip('/')}-keys"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = new_lines(batch, batch_id, keys_dir).persist()
+        try:
+            write(lines, batch_id)
+            store_keys(lines, batch_id, keys_dir)
+        finally:
+            lines.unpersist()
+
+    return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+
+def _measured_once(ranges: DataFrame, join_options: dict) -> dict:
+    """Join options with the strategy fixed: the ranges are static, so no batch measures them again."""
+    if "strategy" in join_options:
+        return join_options
+    fits = choose_broadcast(ranges, "range_begin", "range_end", join_options.get("bin_bits", DEFAULT_BIN_BITS),
+                            "auto", join_options.get("broadcast_bytes"))
+    return dict(join_options, strategy="broadcast" if fits else "shuffle")
 
 
 def _run(writer, trigger_once: bool, processing_time: str) -> StreamingQuery:
@@ -53,24 +95,27 @@ def _run(writer, trigger_once: bool, processing_time: str) -> StreamingQuery:
 def stream_dedupe(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                   trigger_once: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
     """Load arriving lines into the stored log table exactly once per (file_name, offset)."""
-    lines = dedupe_stream(read_log_stream(spark, landing_dir))
-    writer = (lines.select("file_name", "offset", "line", "ingested_at").writeStream
-              .format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    return _run(writer, trigger_once, processing_time)
+    def write(lines: DataFrame, batch_id: int) -> None:
+        (lines.select("file_name", "offset", "line", "ingested_at").write.mode("overwrite")
+         .parquet(f"{table_path}/batch={batch_id}"))
+
+    return _run(_each_batch_once(read_log_stream(spark, landing_dir), checkpoint, write), trigger_once, processing_time)
 
 
 def stream_attribution(spark: SparkSession, landing_dir: str, networks: DataFrame, table_path: str,
                        checkpoint: str, trigger_once: bool = True, processing_time: str = "1 minute",
                        **join_options) -> StreamingQuery:
     """Attribute arriving lines to the static valid ranges and append matches to a stored table."""
-    lines = dedupe_stream(read_log_stream(spark, landing_dir))
-    points = (parse_client_address(lines.select("file_name", "offset", "line"))
-              .filter(F.col("reject_reason").isNull()).select("file_name", "offset", "ip", "payload"))
-    matches = render_matches(attribute(points, valid_ranges(networks), **join_options))
-    writer = (matches.writeStream.format("parquet").option("path", table_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, trigger_once, processing_time)
+    ranges = valid_ranges(networks)
+    join_options = _measured_once(ranges, join_options)
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        points = (parse_client_address(lines.select("file_name", "offset", "line"))
+                  .filter(F.col("reject_reason").isNull()).select("file_name", "offset", "ip", "payload"))
+        (render_matches(attribute(points, ranges, **join_options)).write.mode("overwrite")
+         .parquet(f"{table_path}/batch={batch_id}"))
+
+    return _run(_each_batch_once(read_log_stream(spark, landing_dir), checkpoint, write), trigger_once, processing_time)
 
 
 def stream_hourly_counts(spark: SparkSession, landing_dir: str, networks: DataFrame, out_dir: str,
@@ -83,16 +128,10 @@ def stream_hourly_counts(spark: SparkSession, landing_dir: str, networks: DataFr
     ``{out_dir}/counts/batch=<id>``; :func:`hourly_counts` sums them.
     """
     ranges = valid_ranges(networks)
-    lines = dedupe_stream(read_log_stream(spark, landing_dir))
-    if "strategy" not in join_options:
-        # The ranges are static: measure them once, not in every batch.
-        big = not choose_broadcast(ranges, "range_begin", "range_end",
-                                   join_options.get("bin_bits", DEFAULT_BIN_BITS), "auto",
-                                   join_options.get("broadcast_bytes"))
-        join_options = dict(join_options, strategy="shuffle" if big else "broadcast")
+    join_options = _measured_once(ranges, join_options)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = (parse_client_address(batch.select("file_name", "offset", "ingested_at", "line"))
+    def write(lines: DataFrame, batch_id: int) -> None:
+        parsed = (parse_client_address(lines.select("file_name", "offset", "ingested_at", "line"))
                   .filter(F.col("reject_reason").isNull())
                   .withColumn("request_time", request_time("payload"))
                   .filter(F.col("request_time").isNotNull()))
@@ -106,8 +145,7 @@ def stream_hourly_counts(spark: SparkSession, landing_dir: str, networks: DataFr
         (matched.groupBy("name", "hour").agg(F.count(F.lit(1)).alias("requests"))
          .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
 
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger_once, processing_time)
+    return _run(_each_batch_once(read_log_stream(spark, landing_dir), checkpoint, write), trigger_once, processing_time)
 
 
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
