@@ -29,8 +29,9 @@ def _profiles(docs: DataFrame, words: int, parts: int) -> DataFrame:
     """``id, n, print_a, print_b, shared`` for every row: size of the shingle set, a 128-bit
     fingerprint of it, and how many of its shingles occur in a set that is not equal to it.
 
-    Shingles are dealt to ``parts`` ranges of hashes, packed with their documents into one row for
-    each range and slice of text, and counted range by range.
+    Shingles are dealt to ``parts`` classes of hashes, packed with their documents into one row for
+    each class and slice of text, and counted class by class; the counts return to groups of
+    documents packed in the same way.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices_by_bytes(batches, "text", 8 << 20):
@@ -79,15 +80,30 @@ def _profiles(docs: DataFrame, words: int, parts: int) -> DataFrame:
             shared = owner[order][np.repeat(differ, np.diff(np.r_[starts, len(order)]))]
         n_shared = np.bincount(shared, minlength=len(ids))
         some = np.flatnonzero(n_shared)
-        rest = [pa.nulls(len(some), pa.int64())] * 3
-        return pa.table({name: pa.chunked_array([pa.array(a), b]) for name, a, b in zip(
-            ["id", "n", "print_a", "print_b", "shared"], [*own, np.zeros(own.shape[1], np.int64)],
-            [pa.array(ids[some]), *rest, pa.array(n_shared[some].astype(np.int64))], strict=True)})
+        rows = []
+        group_own, group_some = by_group(own[0]), by_group(ids[some])
+        for g in range(parts):
+            mine, theirs = own[:, group_own == g], some[group_some == g]
+            if mine.size or len(theirs):
+                rows.append((g, mine.tobytes(), np.stack([ids[theirs], n_shared[theirs]]).tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()),
+                                                       strict=True)], ["group", "own", "shared"])
+
+    def by_group(ids: np.ndarray) -> np.ndarray:
+        return (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+    def total(table: pa.Table) -> pa.Table:
+        def joined(name: str, height: int) -> np.ndarray:
+            return np.concatenate([np.frombuffer(x, np.int64).reshape(height, -1) for x in table[name].to_pylist()], axis=1)
+
+        own, shared = joined("own", 4), joined("shared", 2)
+        own = own[:, np.argsort(own[0])]
+        sums = np.bincount(np.searchsorted(own[0], shared[0]), shared[1], minlength=own.shape[1]).astype(np.int64)
+        return pa.table([*own, sums], ["id", "n", "print_a", "print_b", "shared"])
 
     packed = docs.mapInArrow(deal, "part int, own binary, ids binary, prints binary, counts binary, shingles binary")
-    counted = packed.groupBy("part").applyInArrow(count, "id long, n long, print_a long, print_b long, shared long")
-    return counted.groupBy("id").agg(*[F.max(c).alias(c) for c in ("n", "print_a", "print_b")],
-                                     F.sum("shared").alias("shared"))
+    counted = packed.groupBy("part").applyInArrow(count, "group int, own binary, shared binary")
+    return counted.groupBy("group").applyInArrow(total, "id long, n long, print_a long, print_b long, shared long")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -152,32 +168,40 @@ def _heavy_links(lists: DataFrame, sets: DataFrame, percent: int, light: int, fo
     """Links found in inverted lists between sets of which one at least is large.
 
     In every round each list chooses some of its sets as centres and compares the others with them.
-    Sets already tied to the same set are not compared again, and a centre, once compared with its
+    Sets already tied to each other through such centres are not compared again, and a centre, once compared with its
     whole list, leaves it. Lists of near copies so end after a round or two, without pairing
     all their members; any other list ends when all its sets have been centres.
+
+    ``room`` is the number of shingles from the list's own one to the end of a set's order. Two sets
+    share no more than that if this is their first common shingle, and most pairs that are not
+    similar fail this test without their sets being read. ``before`` is the shingle ahead of it in
+    that order: two sets that agree there too met in an earlier list and are not paired again.
     """
     spark = lists.sparkSession
     links, step, centres = [], 0, 1
-    lists = lists.select("shingle", "id", "n", F.col("id").alias("label"))
+    lists = lists.select("shingle", "id", "n", "room", "before", F.col("id").alias("label"))
     while True:
         spread = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(centres))
         chosen = (lists.groupBy("shingle", spread.alias("_s"))
-                  .agg(F.min(F.struct(F.xxhash64("id"), "id", "n", "label")).alias("c"))
-                  .select("shingle", F.col("c.id").alias("a"), F.col("c.n").alias("a_n"), F.col("c.label").alias("a_label")))
-        similar_size = 100 * F.least("n", "a_n") >= percent * F.greatest("n", "a_n")
+                  .agg(F.min(F.struct(F.xxhash64("id"), "id", "n", "room", "before", "label")).alias("c"))
+                  .select("shingle", *[F.col(f"c.{c}").alias(f"a_{c}") for c in ("id", "n", "room", "before", "label")]))
+        enough = (100 + percent) * F.least("room", "a_room") >= percent * (F.col("n") + F.col("a_n"))
+        first_met = F.coalesce(F.col("before") != F.col("a_before"), F.lit(True))
         pairs = (lists.join(chosen, "shingle")
-                 .filter((F.col("label") != F.col("a_label")) & similar_size & (F.greatest("n", "a_n") > light))
-                 .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+                 .filter((F.col("label") != F.col("a_label")) & first_met & enough & (F.greatest("n", "a_n") > light))
+                 .select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b"),
+                         F.least("label", "a_label").alias("label")).distinct())
         left = sets.select(F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("shingles").alias("a_set"))
         right = sets.select(F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("shingles").alias("b_set"))
         common = F.size(F.array_intersect("a_set", "b_set"))
-        (pairs.join(left, "a").join(right, "b").select("a", "b", "a_n", "b_n", common.alias("common"))
+        (pairs.join(left, "a").join(right, "b").select("a", "b", "label", "a_n", "b_n", common.alias("common"))
          .filter(100 * F.col("common") >= percent * (F.col("a_n") + F.col("b_n") - F.col("common")))
-         .select("a", "b").write.parquet(f"{folder}/links-{step}"))
+         .select("a", "b", "label").write.parquet(f"{folder}/links-{step}"))
         found = spark.read.parquet(f"{folder}/links-{step}")
-        links.append(found)
-        tied = (found.union(found.select("b", "a")).toDF("id", "to").groupBy("id").agg(F.min("to").alias("to")))
-        rest = (lists.join(chosen.select("shingle", F.col("a").alias("id")), ["shingle", "id"], "left_anti")
+        links.append(found.select("a", "b"))
+        tied = (found.select(F.explode(F.array("a", "b")).alias("id"), "label").groupBy("id")
+                .agg(F.min("label").alias("to")))
+        rest = (lists.join(chosen.select("shingle", F.col("a_id").alias("id")), ["shingle", "id"], "left_anti")
                 .join(tied, "id", "left").withColumn("label", F.least("label", "to")).drop("to"))
         # A centre that left has met everyone, so what remains matters only between labels.
         open_lists = (rest.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.max("n").alias("n"))
@@ -234,9 +258,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     common = postings.join(frequent, "shingle")
     place = Window.partitionBy("id").orderBy("lists", "shingle")
     rarest = (common.withColumn("_place", F.row_number().over(place))
+              .withColumn("before", F.lag("shingle").over(place))
               .withColumn("_common", F.count(F.lit(1)).over(Window.partitionBy("id")))
-              .filter(F.col("n") - F.col("_common") + F.col("_place") <= F.col("n") - needed("n") + 1)
-              .select("shingle", "id", "n", "lists"))
+              .withColumn("room", F.col("_common") - F.col("_place") + 1)
+              .filter(F.col("room") >= needed("n")).select("shingle", "id", "n", "room", "before", "lists"))
     lists = stored(rarest, "lists")
     light = _light_limit(lists, sets.select("n"), percent)
     links = _heavy_links(lists, sets, percent, light, folder).union(
