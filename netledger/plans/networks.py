@@ -9,7 +9,7 @@ from ..functions.rangekeys import encode_range_key
 from ..operators.intervals import coverage_intervals, overlap_pairs, range_depth_histogram
 from ..operators.shards import shard_load as count_shard_load
 from ..operators.shards import split_ranges
-from ..session import complete_versions, output_path
+from ..session import complete_versions, ensure_checkpoint_dir, output_path
 from ..sources.tables import read_table
 from .common import decode_ranges, valid_ranges
 
