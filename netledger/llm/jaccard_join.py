@@ -168,9 +168,10 @@ def _heavy_links(lists: DataFrame, sets: DataFrame, percent: int, light: int, fo
     """Links found in inverted lists between sets of which one at least is large.
 
     In every round each list chooses some of its sets as centres and compares the others with them.
-    Sets already tied to each other through such centres are not compared again, and a centre, once compared with its
-    whole list, leaves it. Lists of near copies so end after a round or two, without pairing
-    all their members; any other list ends when all its sets have been centres.
+    ``label`` is the exact component of a set by all links found so far. Sets of one component are not
+    compared again, and a centre, once compared with its whole list, leaves it. Lists of near copies so
+    end after a round or two, without pairing all their members; any other list ends when all its sets
+    have been centres. The result ties every set that lost its label to the component that took it.
 
     ``room`` is the number of shingles from the list's own one to the end of a set's order. Two sets
     share no more than that if this is their first common shingle, and most pairs that are not
@@ -189,20 +190,21 @@ def _heavy_links(lists: DataFrame, sets: DataFrame, percent: int, light: int, fo
         first_met = F.coalesce(F.col("before") != F.col("a_before"), F.lit(True))
         pairs = (lists.join(chosen, "shingle")
                  .filter((F.col("label") != F.col("a_label")) & first_met & enough & (F.greatest("n", "a_n") > light))
-                 .select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b"),
-                         F.least("label", "a_label").alias("label")).distinct())
+                 .select(F.struct("id", "label").alias("x"),
+                         F.struct(F.col("a_id").alias("id"), F.col("a_label").alias("label")).alias("y"))
+                 .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+                 .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.label").alias("a_label"),
+                         F.col("y.label").alias("b_label")))
         left = sets.select(F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("shingles").alias("a_set"))
         right = sets.select(F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("shingles").alias("b_set"))
-        common = F.size(F.array_intersect("a_set", "b_set"))
-        (pairs.join(left, "a").join(right, "b").select("a", "b", "label", "a_n", "b_n", common.alias("common"))
-         .filter(100 * F.col("common") >= percent * (F.col("a_n") + F.col("b_n") - F.col("common")))
-         .select("a", "b", "label").write.parquet(f"{folder}/links-{step}"))
-        found = spark.read.parquet(f"{folder}/links-{step}")
-        links.append(found.select("a", "b"))
-        tied = (found.select(F.explode(F.array("a", "b")).alias("id"), "label").groupBy("id")
-                .agg(F.min("label").alias("to")))
+        both = F.size(F.array_intersect("a_set", "b_set"))
+        alike = (pairs.join(left, "a").join(right, "b").withColumn("both", both)
+                 .filter(100 * F.col("both") >= percent * (F.col("a_n") + F.col("b_n") - F.col("both"))))
+        merged = connected_components(alike.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
+        links.append(merged.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")))
         rest = (lists.join(chosen.select("shingle", F.col("a_id").alias("id")), ["shingle", "id"], "left_anti")
-                .join(tied, "id", "left").withColumn("label", F.least("label", "to")).drop("to"))
+                .join(merged.withColumnRenamed("node", "label"), "label", "left")
+                .withColumn("label", F.coalesce("component", "label")).drop("component"))
         # A centre that left has met everyone, so what remains matters only between labels.
         open_lists = (rest.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.max("n").alias("n"))
                       .filter((F.col("x") != F.col("y")) & (F.col("n") > light)))
