@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keyfields import KeyField, key_span, numeric_prefix
+from ..functions.keyfields import KeyField, key_span, numeric_order
 from ..session import ensure_checkpoint_dir
 
 
@@ -77,14 +77,14 @@ def key_field_columns(df: DataFrame, col: str, fields: list[KeyField], sep: str
                       prefix: str = "_kf") -> tuple[DataFrame, list[Column]]:
     """Add one span column per key field and return the sort expressions for them.
 
-    Numeric fields sort by :func:`numeric_prefix`; missing spans sort first ascending and
+    Numeric fields sort by :func:`numeric_order`; missing spans sort first ascending and
     last descending.
     """
     orders = []
     for i, kf in enumerate(fields):
         name = f"{prefix}{i}"
         span = key_span(F.col(col), kf, sep)
-        df = df.withColumn(name, numeric_prefix(span) if kf.numeric else span)
+        df = df.withColumn(name, numeric_order(span) if kf.numeric else span)
         orders.append(F.col(name).desc_nulls_last() if kf.reverse else F.col(name).asc_nulls_first())
     return df, orders
 

@@ -117,10 +117,10 @@ def attribute_access_log_sharded(spark: SparkSession, tables_dir: str, shards: i
     typed = joined.select(F.col("_shard").alias("shard"), "file_name", "offset", "ip",
                           F.col("_rb").alias("range_begin"), F.col("_re").alias("range_end"), "name", "payload")
     rendered = render_matches(typed, extra=("shard",))
-    # Range-partition on (shard, address) so every task writes a balanced slice of one or two
-    # shard folders; partitioning on the shard alone would leave each shard to a single task.
+    # Range-partition on shard, address and line so every task writes a balanced slice of one or two
+    # shard folders, and the lines of a busy address are shared by several tasks.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rendered.repartitionByRange(parts, "shard", "ip").write.mode("errorifexists").partitionBy("shard")
+    (rendered.repartitionByRange(parts, "shard", "ip", "file_name", "offset").write.mode("errorifexists").partitionBy("shard")
      .parquet(f"{out_dir}/matches"))
     stored = spark.read.parquet(f"{out_dir}/matches")
     report = stored.select("shard", F.concat_ws("\t", "ip", "range_begin", "range_end",

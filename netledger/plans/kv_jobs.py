@@ -80,7 +80,8 @@ def total_order_sort_samples(spark: SparkSession, tables_dir: str, parts: int =
 def sampled_split_points(spark: SparkSession, tables_dir: str, parts: int = 3, probability: float = 0.1,
                          max_samples: int = 100) -> DataFrame:
     """Split points for a ``parts``-way total-order sort drawn from a random sample of the keys."""
-    pairs = strict_pairs(_records(spark, tables_dir, "samples"))
+    # The filter keeps the value column, and so its strict check, in the plan.
+    pairs = strict_pairs(_records(spark, tables_dir, "samples")).filter("value IS NOT NULL")
     return choose_split_points(pairs, "key", parts, probability, max_samples)
 
 

@@ -155,7 +155,9 @@ def shard_access_log_by_address(spark: SparkSession, tables_dir: str, shards: in
     out_dir = out_dir or output_path(spark, "log-shards")
     rows = shard_by_address(valid_log(_log(spark, tables_dir)).select("file_name", "offset", "ip"), "ip", shards)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.repartitionByRange(parts, "shard", "ip").write.mode("errorifexists").partitionBy("shard").parquet(out_dir)
+    # File and offset let several tasks share the lines of a busy address.
+    (rows.repartitionByRange(parts, "shard", "ip", "file_name", "offset").write.mode("errorifexists")
+     .partitionBy("shard").parquet(out_dir))
     return spark.read.parquet(out_dir).select("file_name", "offset", "ip", F.col("shard").cast("int"))
 
 

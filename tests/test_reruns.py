@@ -1,10 +1,11 @@
 """What reruns, interrupted writes and odd values do to jobs that store tables or run user functions."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from netledger.operators.udf import map_records, reduce_sorted_groups
 from netledger.plans.attribution import daily_attribution_append
-from netledger.plans.kv_jobs import read_job_output_datasets
+from netledger.plans.kv_jobs import read_job_output_datasets, sampled_split_points
 from netledger.plans.networks import merge_registry, upsert_network_registry
 
 LINE = '10.0.0.%d - - [05/Nov/2026:04:10:00 +0000] "GET / HTTP/1.1" 200 10 "-" "x"'
@@ -51,3 +52,13 @@ def test_user_functions_get_exact_integers_and_none(spark):
     assert {(r.k, r.v) for r in same.collect()} == {(9007199254740993, 1), (None, 2), (None, 3)}
     sums = reduce_sorted_groups(df, ["k"], ["v"], lambda key, rows: [{"k": key[0], "v": sum(r["v"] for r in rows)}], "k long, v long")
     assert {(r.k, r.v) for r in sums.collect()} == {(9007199254740993, 1), (None, 5)}
+
+
+def test_split_points_fail_on_a_value_that_is_no_number(spark, tmp_path):
+    # Made up for the test: one pair in a hundred has a value that does not parse.
+    lines = spark.range(100).select(
+        F.lit("jobs/samples/part-00000").alias("path"), F.col("id").alias("offset"),
+        F.concat("id", F.lit("\t"), F.when(F.col("id") == 50, "oops").otherwise("1")).alias("line"))
+    lines.write.parquet(str(tmp_path / "kv_lines.parquet"))
+    with pytest.raises(Exception, match="unparseable value: 'oops'"):
+        sampled_split_points(spark, str(tmp_path)).collect()

@@ -90,6 +90,17 @@ def test_bucketed_tables_join_without_exchange(spark, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_files_of_a_bucket_hold_successive_keys(spark, tmp_path):
+    df = spark.range(3000).select(F.concat(F.lit("h"), F.col("id") % 400).alias("host"), F.col("id").alias("v"))
+    write_copartitioned(df, "bucket_c", "host", 3, str(tmp_path / "c"))
+    buckets = {}
+    for file in sorted((tmp_path / "c").glob("part-*.parquet")):
+        hosts = [r.host for r in spark.read.parquet(str(file)).coalesce(1).collect()]
+        buckets.setdefault(file.name.partition("_")[2], []).extend(hosts)
+    assert len(buckets) == 3 and sum(map(len, buckets.values())) == 3000
+    assert all(hosts == sorted(hosts) for hosts in buckets.values())
+
+
 def explode_words(record, state):
     if record["text"] is None:
         raise ValueError("no text")
