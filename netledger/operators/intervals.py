@@ -1,8 +1,8 @@
 """Interval analytics over address ranges: coverage, nesting depth and overlapping pairs.
 
-All three avoid pairing every range with every other: depth and overlaps are point-in-range
-joins of range begins against the binned ranges, and coverage is a sweep over range-partitioned,
-sorted intervals that carries only one value per partition between partitions.
+None pairs every range with every other: overlaps are a point-in-range join of range begins
+against the binned ranges, and the rest are sweeps over range-partitioned, sorted bounds that carry
+only one row per partition between partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .ordering import summarise_before
 from .range_join import range_join
 
 
@@ -56,22 +57,56 @@ def coverage_intervals(ranges: DataFrame, begin: str = "range_begin", end: str =
 
 
 def range_depths(ranges: DataFrame, begin: str = "range_begin", end: str = "range_end",
-                 **join_options) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """For each distinct range begin: ``_b``, ``begins`` (range rows starting there) and ``depth``
-    (range rows whose bounds contain it, each such row counted)."""
-    begins = ranges.groupBy(F.col(begin).alias("_b")).agg(F.count(F.lit(1)).alias("begins"))
-    bounds = ranges.select(F.col(begin).alias("_rb"), F.col(end).alias("_re"))
-    hits = range_join(begins, bounds, point="_b", begin="_rb", end="_re", **join_options)
-    return hits.groupBy("_b", "begins").agg(F.count(F.lit(1)).alias("depth"))
+    (range rows whose bounds contain it, each such row counted).
+
+    The depth is the number of ranges begun up to an address minus those ended before it.
+    """
+    edges = F.explode(F.array(F.struct(F.col(begin).alias("b"), F.lit(1).alias("begins"), F.lit(1).alias("change")),
+                              F.struct((F.col(end) + 1).alias("b"), F.lit(0).alias("begins"), F.lit(-1).alias("change"))))
+    changes = (ranges.select(edges.alias("_edge")).groupBy(F.col("_edge.b").alias("_b"))
+               .agg(F.sum("_edge.begins").alias("begins"), F.sum("_edge.change").alias("_change")))
+    swept = summarise_before(changes, [], ["_b"], sums={"_open": "_change"}, partitions=partitions)
+    return swept.filter("begins > 0").select(
+        "_b", "begins", (F.coalesce("_open", F.lit(0)) + F.col("_change")).alias("depth"))
 
 
 def range_depth_histogram(ranges: DataFrame, begin: str = "range_begin", end: str = "range_end",
-                          **join_options) -> DataFrame:
+                          partitions: int | None = None) -> DataFrame:
     """``depth, ranges``: how many range rows have each nesting depth at their first address."""
-    return (range_depths(ranges, begin, end, **join_options)
+    return (range_depths(ranges, begin, end, partitions)
             .groupBy("depth").agg(F.sum("begins").alias("ranges")))
 
 
+def merge_touching(spans: DataFrame, keys: list[str], begin: str, end: str) -> DataFrame:
+    """``keys, begin, end``: the spans of each key with overlapping and touching ones merged."""
+    seen = summarise_before(spans.select(*keys, begin, end).distinct(), keys, [begin, end], maxima={"_reach": end})
+    opens = F.when(F.col("_reach").isNull() | (F.col(begin) > F.col("_reach") + 1), F.col(begin))
+    placed = summarise_before(seen.withColumn("_opens", opens), keys, [begin, end], maxima={"_opened": "_opens"})
+    return (placed.groupBy(*keys, F.coalesce("_opens", "_opened").alias("_first"))
+            .agg(F.max(end).alias(end)).select(*keys, F.col("_first").alias(begin), end))
+
+
+def narrowest_owners(ranges: DataFrame, columns: tuple[str, ...] = ("name",), **join_options) -> DataFrame:
+    """Flat lookup table: maximal address segments with the narrowest range that contains them.
+
+    ``ranges`` has distinct ``range_begin, range_end`` and ``columns``; ties go to the smaller begin.
+    Returns ``segment_begin, segment_end`` and the owner's columns. Addresses between two neighbouring
+    bounds have one owner, so only the first of each such stretch is looked up.
+    """
+    edges = ranges.select(F.explode(F.array("range_begin", F.col("range_end") + 1)).alias("at")).distinct()
+    steps = summarise_before(edges.withColumn("_down", -F.col("at")), [], ["_down"], maxima={"_next": "_down"})
+    stretches = steps.filter("_next is not null").select("at", (-F.col("_next") - 1).alias("to"))
+    owner = F.min(F.struct((F.col("range_end") - F.col("range_begin")).alias("width"), "range_begin", "range_end", *columns))
+    owned = (range_join(stretches, ranges, point="at", begin="range_begin", end="range_end", **join_options)
+             .groupBy("at", "to").agg(owner.alias("o"))
+             .select("at", "to", *[F.col(f"o.{c}").alias(c) for c in ("range_begin", "range_end", *columns)]))
+    runs = merge_touching(owned, ["range_begin", "range_end", *columns], "at", "to")
+    return runs.select(F.col("at").alias("segment_begin"), F.col("to").alias("segment_end"), "range_begin", "range_end",
+                       *columns)
+
+
 def overlap_pairs(ranges: DataFrame, begin: str = "range_begin", end: str = "range_end",
                   **join_options) -> DataFrame:
     """Unordered pairs of distinct intervals sharing an address, as ``a_* < b_*`` by (begin, end).

@@ -101,16 +101,52 @@ def sort_by_key_fields(df: DataFrame, col: str, fields: list[KeyField], sep: str
 
 
 def partition_by_key_fields(df: DataFrame, col: str, fields: list[KeyField], parts: int,
-                            sep: str = "\t", part_col: str = "part") -> DataFrame:
-    """Co-locate rows whose spans agree in one of ``parts`` partitions, each sorted by ``col``.
+                            sep: str = "\t", part_col: str = "part", spread: tuple[str, ...] = ()) -> DataFrame:
+    """Give rows whose spans agree the same ``part`` (0 to ``parts - 1``), and order each part by ``col``.
 
-    Adds ``part`` (the partition number). Missing spans count as one value.
+    Missing spans count as one value. A part may cover several tasks, which follow each other in
+    the order of ``col`` and the ``spread`` columns, so a span that many rows share does not fill one task.
     """
-    spans = [key_span(F.col(col), kf, sep).alias(f"_kp{i}") for i, kf in enumerate(fields)]
-    with_spans = df.select("*", *spans)
-    names = [f"_kp{i}" for i in range(len(fields))]
-    return (with_spans.repartition(parts, *names).sortWithinPartitions(col)
-            .withColumn(part_col, F.spark_partition_id()).drop(*names))
+    spans = [key_span(F.col(col), kf, sep) for kf in fields]
+    tasks = max(parts, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (df.withColumn(part_col, F.pmod(F.xxhash64(*spans), F.lit(parts)).cast("int"))
+            .repartitionByRange(tasks, part_col, col, *spread).sortWithinPartitions(part_col, col, *spread))
+
+
+def summarise_before(df: DataFrame, keys: list[str], order_by: list[str], sums: dict[str, str | Column] | None = None,
+                     maxima: dict[str, str | Column] | None = None, partitions: int | None = None) -> DataFrame:
+    """Add sums and maxima over the rows before each row with the same ``keys`` in ``order_by`` order.
+
+    ``sums`` and ``maxima`` map new columns to what they summarise; both are NULL where no earlier
+    row has a value. Rows that agree in ``keys`` and ``order_by`` take any order. Equal to a window per
+    key but safe for hot keys: rows are range-partitioned on ``(*keys, *order_by)``, so one key may
+    span several tasks. Only a partition's first key can have rows in earlier ones, so what
+    they hold is a table with at most one row per partition.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = [(F.sum, out, value) for out, value in (sums or {}).items()]
+    wanted += [(F.max, out, value) for out, value in (maxima or {}).items()]
+    tagged = (df.repartitionByRange(n, *keys, *order_by)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    before = (Window.unboundedPreceding, -1)
+    slices = tagged.groupBy("_pid", *keys).agg(*[f(value).alias(out) for f, out, value in wanted])
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(*before)
+    carried = (slices.select(F.col("_pid").alias("_c_pid"), *[F.col(k).alias(f"_c_{k}") for k in keys],
+                             *[f(out).over(earlier).alias(f"_c_{out}") for f, out, _ in wanted],
+                             F.count(F.lit(1)).over(earlier).alias("_c_slices"))
+               .filter("_c_slices > 0").drop("_c_slices"))
+    same = F.col("_pid") == F.col("_c_pid")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    here = Window.partitionBy("_pid", *keys).orderBy(*order_by).rowsBetween(*before)
+    local = tagged.select("*", *[f(value).over(here).alias(out) for f, out, value in wanted])
+    joined = local.join(F.broadcast(carried), same, "left")
+    for f, out, _ in wanted:
+        own, past = F.col(out), F.col(f"_c_{out}")
+        joined = joined.withColumn(out, F.coalesce(own + past, own, past) if f is F.sum else F.greatest(own, past))
+    return joined.select(*df.columns, *[out for _, out, _ in wanted])
 
 
 def previous_in_order(df: DataFrame, key: str, order_by: list[str], value: str, out: str = "prev",

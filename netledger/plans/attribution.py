@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ipv4 import dotted_to_long, long_to_dotted
-from ..operators.ordering import number_rows
+from ..functions.logfields import request_time
+from ..operators.ordering import number_rows, summarise_before
 from ..operators.quality import counter_report, error_budget, stage_funnel
 from ..operators.shards import shard_by_address, shard_load, split_ranges
 from ..session import output_path
@@ -21,6 +22,8 @@ from ..sources.tables import read_table
 from .common import (attribute, decode_ranges, distinct_lines, parse_log, render_matches, report_line,
                      valid_log, valid_ranges, with_request_fields)
 
+from .networks import listings_in_time
+
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "access_log"), read_table(spark, tables_dir, "networks")
@@ -345,6 +348,24 @@ def most_specific_network(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("_c.e").alias("range_end"), F.col("_c.n").alias("name"))
 
 
+def attribute_log_at_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's networks under the listing in force when it was made.
+
+    A listing holds from its time to that of the range's next one, so every line meets at most one
+    listing of a range and later renames leave it as it is.
+    """
+    log, networks = _inputs(spark, tables_dir)
+    lines = distinct_lines(valid_log(log).select("file_name", "offset", "ip", request_time("payload").alias("request_time"))
+                           .filter(F.col("request_time").isNotNull()))
+    listings = listings_in_time(valid_ranges(networks, ("name", "source", "listed_at")))
+    held = summarise_before(listings.withColumn("_back", -F.unix_micros("listed_at")), ["range_begin", "range_end"],
+                            ["_back"], maxima={"_next": "_back"}).drop("_back")
+    made = F.unix_micros("request_time")
+    in_force = (F.col("request_time") >= F.col("listed_at")) & (F.col("_next").isNull() | (made < -F.col("_next")))
+    return attribute(lines, held, extra_condition=in_force).select(
+        "file_name", "offset", "ip", "request_time", "range_begin", "range_end", "name", "source", "listed_at")
+
+
 def unmatched_client_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client addresses of valid lines that no valid range contains, with volume and ingestion window."""
     log, networks = _inputs(spark, tables_dir)
@@ -364,14 +385,14 @@ def address_bin_load(spark: SparkSession, tables_dir: str, bin_bits: int = 16) -
     total of ``ranges`` is the row count the broadcast size check measures.
     """
     log, networks = _inputs(spark, tables_dir)
-    points = valid_log(log).select(F.shiftright("ip", bin_bits).alias("bin"))
-    lines = points.groupBy("bin").agg(F.count(F.lit(1)).alias("lines"))
+    clients = valid_log(log).groupBy("ip").agg(F.count(F.lit(1)).alias("lines"))
+    lines = clients.groupBy(F.shiftright("ip", bin_bits).alias("bin")).agg(F.sum("lines").alias("lines"))
     ranges = valid_ranges(networks, ())
     binned = (ranges.select(F.explode(F.sequence(F.shiftright("range_begin", bin_bits),
                                                  F.shiftright("range_end", bin_bits))).alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("ranges")))
-    matches = (attribute(valid_log(log).select("ip"), ranges)
-               .groupBy(F.shiftright("ip", bin_bits).alias("bin")).agg(F.count(F.lit(1)).alias("matches")))
+    matches = (attribute(clients, ranges)
+               .groupBy(F.shiftright("ip", bin_bits).alias("bin")).agg(F.sum("lines").alias("matches")))
     joined = lines.join(binned, "bin", "full").join(matches, "bin", "left")
     return joined.select(
         F.col("bin").cast("long"),

@@ -6,12 +6,12 @@ case, padding or a trailing dot and so silently miss in these joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.multijoin import (flatten_join_slots as flatten_slots, join_arity_histogram as arity_histogram,
                                    multi_join, number_duplicates, override_join)
-from ..operators.ordering import number_rows
+from ..operators.ordering import number_rows, summarise_before
 from ..session import output_path
 from ..sources.bucketed import write_copartitioned
 from ..sources.tables import read_table
@@ -81,12 +81,37 @@ def write_copartitioned_host_facts(spark: SparkSession, tables_dir: str, buckets
     return write_copartitioned(facts, table, "host", buckets, path)
 
 
+def normalized_host() -> Column:
+    """Host name without outer spaces and TABs, lower-cased, without one trailing dot."""
+    return F.regexp_replace(F.lower(F.btrim(F.col("host"), F.lit(" \t"))), r"\.\z", "")
+
+
 def host_key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised host names written in at least two raw forms, with their rows and sources."""
     facts = _facts(spark, tables_dir)
-    trimmed = F.lower(F.btrim(F.col("host"), F.lit(" \t")))
-    norm = F.regexp_replace(trimmed, r"\.\z", "")
-    grouped = facts.withColumn("normalized_host", norm).groupBy("normalized_host").agg(
+    grouped = facts.withColumn("normalized_host", normalized_host()).groupBy("normalized_host").agg(
         F.array_sort(F.collect_set("host")).alias("variants"), F.count(F.lit(1)).alias("rows"),
         F.array_sort(F.collect_set("source")).alias("sources"))
     return grouped.filter(F.size("variants") >= 2)
+
+
+def _value_field(name: str) -> Column:
+    """Text after the first ``name=`` that begins a word of ``value``; NULL when absent or empty."""
+    return F.nullif(F.regexp_extract("value", rf"(?:^|[ \t]){name}=([^ \t]*)", 1), F.lit(""))
+
+
+def route_alerts_to_oncall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert with the team and on-call contact of its host's latest owners record at that time.
+
+    Owners and alerts are read in one time order per host, so each alert takes the last owner before it
+    without being joined to all of them.
+    """
+    fields = {"severity": "sev", "check_name": "check", "team": "team", "oncall": "oncall"}
+    facts = (_facts(spark, tables_dir).filter(F.col("source").isin("owners", "alerts"))
+             .select("fact_id", normalized_host().alias("normalized_host"), "recorded_at",
+                     (F.col("source") == "alerts").alias("alert"), *[_value_field(f).alias(c) for c, f in fields.items()])
+             .distinct())
+    owner = F.when(~F.col("alert") & F.col("team").isNotNull(), F.struct("recorded_at", "fact_id", "team", "oncall"))
+    seen = summarise_before(facts, ["normalized_host"], ["recorded_at", "alert", "fact_id"], maxima={"owner": owner})
+    return seen.filter("alert").select("fact_id", "normalized_host", "recorded_at", "severity", "check_name",
+                                       F.col("owner.team").alias("team"), F.col("owner.oncall").alias("oncall"))

@@ -11,13 +11,14 @@ from ..functions.ipv4 import dotted_to_long, long_to_dotted
 from ..functions.keyfields import KeyField, key_span
 from ..functions.logfields import request_time
 from ..operators.grouping import group_size_profile
-from ..operators.ordering import key_field_columns, number_rows, partition_by_key_fields, previous_in_order
+from ..operators.ordering import (key_field_columns, number_rows, partition_by_key_fields, previous_in_order,
+                                  summarise_before)
 from ..operators.shards import shard_by_address
 from ..operators.udf import map_records as map_each_record
 from ..session import output_path, path_exists
 from ..sources.lines import read_lines
 from ..sources.tables import read_table
-from .common import distinct_lines, parse_log, valid_log
+from .common import distinct_lines, parse_log, valid_log, with_request_fields
 
 # Span specifications of combined-format log lines split at single spaces.
 CLIENT_SPAN = KeyField.of("1,1")
@@ -76,15 +77,64 @@ def client_request_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     Uses :func:`previous_in_order`, so the crawler address that sends a large share of all
     lines is spread over several tasks instead of one window partition.
     """
-    lines = (distinct_lines(valid_log(_log(spark, tables_dir)))
-             .select("file_name", "offset", "ip", request_time("payload").alias("request_time"))
-             .filter(F.col("request_time").isNotNull()))
+    lines = distinct_lines(valid_log(_log(spark, tables_dir))
+                           .select("file_name", "offset", "ip", request_time("payload").alias("request_time"))
+                           .filter(F.col("request_time").isNotNull()))
     prev = previous_in_order(lines, "ip", ["request_time", "file_name", "offset"], "request_time",
                              out="prev_request_time")
     gap = F.unix_seconds("request_time") - F.unix_seconds("prev_request_time")
     return prev.select("file_name", "offset", "ip", "request_time", "prev_request_time", gap.alias("gap_seconds"))
 
 
+def client_sessions(spark: SparkSession, tables_dir: str, idle_minutes: int = 30) -> DataFrame:
+    """Visits per client address: requests that follow each other by at most ``idle_minutes``."""
+    lines = distinct_lines(with_request_fields(valid_log(_log(spark, tables_dir)))
+                           .select("file_name", "offset", "ip", "request_time", "bytes")
+                           .filter(F.col("request_time").isNotNull()))
+    moments = lines.groupBy("ip", "request_time").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
+    seen = summarise_before(moments, ["ip"], ["request_time"], maxima={"_last": "request_time"})
+    idle = F.unix_seconds("request_time") - F.unix_seconds("_last")
+    opens = F.when(F.col("_last").isNull() | (idle > idle_minutes * 60), F.col("request_time"))
+    placed = summarise_before(seen.withColumn("_opens", opens), ["ip"], ["request_time"], maxima={"_opened": "_opens"})
+    return (placed.groupBy("ip", F.coalesce("_opens", "_opened").alias("started_at"))
+            .agg(F.max("request_time").alias("ended_at"), F.sum("requests").alias("requests"),
+                 F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))
+
+
+# Path of a request like "GET /path HTTP/1.1": the second of exactly three parts between the first quotes.
+_REQUEST_TARGET = r'^[^"]*"[^" ]+ ([^" ]+) [^" ]+"'
+
+
+def url_path_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, distinct clients, client and server errors and bytes per URL path, query strings ignored."""
+    target = F.regexp_extract("payload", _REQUEST_TARGET, 1)
+    lines = distinct_lines(with_request_fields(valid_log(_log(spark, tables_dir))).withColumn("_target", target)
+                           .filter((F.col("_target") != "") & F.col("status").isNotNull())
+                           .select("file_name", "offset", "ip", F.substring_index("_target", "?", 1).alias("path"),
+                                   F.substring("status", 1, 1).alias("_class"), "bytes"))
+    # Counting each client's lines first keeps one popular path from filling a single task.
+    clients = lines.groupBy("path", "ip").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("_class") == "4").alias("client_errors"),
+        F.count_if(F.col("_class") == "5").alias("server_errors"), F.sum("bytes").alias("bytes"))
+    return (clients.groupBy("path").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("clients"),
+        F.sum("client_errors").alias("client_errors"), F.sum("server_errors").alias("server_errors"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))
+
+
+def log_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file: lines, length, and the bytes before its end that no stored line fills."""
+    end = F.col("offset") + F.octet_length("line") + 1
+    lines = distinct_lines(_log(spark, tables_dir).select("file_name", "offset", end.alias("end")))
+    seen = summarise_before(lines, ["file_name"], ["offset"], maxima={"_filled": "end"})
+    filled = F.coalesce("_filled", F.lit(0))
+    hole = F.when(F.col("offset") > filled, F.col("offset") - filled)
+    return seen.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("end").alias("file_bytes"),
+        F.coalesce(F.sum(hole), F.lit(0)).alias("missing_bytes"), F.count(hole).alias("gaps"),
+        F.min(F.when(hole.isNotNull(), filled)).alias("first_gap"))
+
+
 def top_client_addresses(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` client addresses by distinct valid lines (ties by address)."""
     counts = (distinct_lines(valid_log(_log(spark, tables_dir)).select("file_name", "offset", "ip"))
@@ -100,10 +150,10 @@ LAG_BUCKETS = [("early", None), ("under 1m", 0), ("1m to 1h", 60), ("1h to 6h",
 
 def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late lines reach the store after their request time, per server and lag bucket."""
-    lines = distinct_lines(_log(spark, tables_dir).select("file_name", "offset", "line", "ingested_at"))
     lag = F.unix_micros("ingested_at") - F.unix_micros(request_time("line"))
-    lagged = lines.select(F.get(F.split("file_name", "/"), F.lit(1)).alias("server"), lag.alias("_lag")).filter(
-        F.col("_lag").isNotNull())
+    lines = distinct_lines(_log(spark, tables_dir).select("file_name", "offset", lag.alias("_lag")).filter(
+        F.col("_lag").isNotNull()))
+    lagged = lines.select(F.get(F.split("file_name", "/"), F.lit(1)).alias("server"), "_lag")
     bucket = F.lit("early")
     for label, low in LAG_BUCKETS[1:]:
         bucket = F.when(F.col("_lag") >= low * 1_000_000, F.lit(label)).otherwise(bucket)
@@ -132,11 +182,14 @@ def sort_log_by_key_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_log_by_key_fields(spark: SparkSession, tables_dir: str, parts: int = 16,
                                 out_dir: str | None = None) -> DataFrame:
-    """Co-locate lines sharing a client field in one of ``parts`` parts, each sorted by line."""
+    """Co-locate lines sharing a client field in one of ``parts`` parts, each sorted by line.
+
+    Every part is a folder ``part=<k>`` whose files follow each other in the order of their lines.
+    """
     out_dir = out_dir or output_path(spark, "log-by-client")
     placed = partition_by_key_fields(_log(spark, tables_dir).select("file_name", "offset", "line"),
-                                     "line", [CLIENT_SPAN], parts, " ")
-    placed.write.mode("errorifexists").parquet(out_dir)
+                                     "line", [CLIENT_SPAN], parts, " ", spread=("file_name", "offset"))
+    placed.write.mode("errorifexists").partitionBy("part").parquet(out_dir)
     return spark.read.parquet(out_dir).select("file_name", "offset", F.col("part").cast("int"))
 
 

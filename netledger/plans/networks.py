@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ipv4 import long_to_dotted
 from ..functions.rangekeys import encode_range_key
-from ..operators.intervals import coverage_intervals, overlap_pairs, range_depth_histogram
+from ..operators.intervals import (coverage_intervals, merge_touching, narrowest_owners, overlap_pairs,
+                                   range_depth_histogram)
+from ..operators.ordering import summarise_before
 from ..operators.shards import shard_load as count_shard_load
 from ..operators.shards import split_ranges
 from ..session import complete_versions, ensure_checkpoint_dir, output_path
@@ -81,29 +84,88 @@ def network_coverage_intervals(spark: SparkSession, tables_dir: str) -> DataFram
     return coverage_intervals(valid_ranges(_networks(spark, tables_dir), ()))
 
 
-def _source_rank() -> F.Column:
+def _source_rank() -> Column:
     rank = F.lit(-1)
     for i, s in enumerate(SOURCE_ORDER):
         rank = F.when(F.col("source") == s, F.lit(i)).otherwise(rank)
     return rank
 
 
+def _preferred() -> Column:
+    """Orders listings made at one time: the later source in :data:`SOURCE_ORDER` comes first, then the
+    smaller name by bytes with NULL last."""
+    return F.struct((-_source_rank()).alias("rank"), F.col("name").isNull().alias("unnamed"), "name", "source")
+
+
 def current_listings(ranges: DataFrame) -> DataFrame:
-    """One row per (range_begin, range_end): the winning listing and the number of listings.
+    """One row per (range_begin, range_end): the latest listing, of several at one time that which
+    :func:`_preferred` puts first, and the number of listings."""
+    latest = F.struct((-F.unix_micros("listed_at")).alias("age"), _preferred().alias("of"), "listed_at")
+    return (ranges.groupBy("range_begin", "range_end").agg(F.min(latest).alias("_w"), F.count(F.lit(1)).alias("listings"))
+            .select("range_begin", "range_end", F.col("_w.of.name").alias("name"), F.col("_w.of.source").alias("source"),
+                    F.col("_w.listed_at").alias("listed_at"), "listings"))
+
+
+def listings_in_time(ranges: DataFrame) -> DataFrame:
+    """The one listing that counts for each range and time: ``range_begin, range_end, listed_at, name, source``."""
+    return (ranges.groupBy("range_begin", "range_end", "listed_at").agg(F.min(_preferred()).alias("_w"))
+            .select("range_begin", "range_end", "listed_at", F.col("_w.name").alias("name"),
+                    F.col("_w.source").alias("source")))
+
 
-    The latest ``listed_at`` wins, then the later source in :data:`SOURCE_ORDER`, then the
-    smaller name by bytes with NULL last.
+def merge_history(spark: SparkSession, ranges: DataFrame, history_path: str) -> DataFrame:
+    """Merge listings into the stored history of changes at ``history_path``.
+
+    A listing takes its place by ``listed_at`` whenever it arrives, and the row after it is corrected.
+    Each merge writes a version of its own, as :func:`merge_registry` does; a rerun changes no row.
     """
-    best_ts = ranges.groupBy("range_begin", "range_end").agg(
-        F.max(F.struct(F.col("listed_at").alias("t"), _source_rank().alias("s"))).alias("_ts"),
-        F.count(F.lit(1)).alias("listings"))
-    cand = ranges.join(best_ts, ["range_begin", "range_end"]).filter(
-        (F.col("listed_at") == F.col("_ts.t")) & (_source_rank() == F.col("_ts.s")))
-    win = cand.groupBy("range_begin", "range_end", "listings").agg(
-        F.min(F.struct(F.col("name").isNull().alias("nn"), F.col("name").alias("n"),
-                       F.col("source").alias("src"), F.col("listed_at").alias("t"))).alias("_w"))
-    return win.select("range_begin", "range_end", F.col("_w.n").alias("name"), F.col("_w.src").alias("source"),
-                      F.col("_w.t").alias("listed_at"), F.col("listings").cast("long"))
+    columns = ["range_begin", "range_end", "listed_at", "name", "source"]
+    versions = complete_versions(spark, history_path)
+    if versions:
+        ranges = ranges.select(*columns).union(
+            spark.read.parquet(f"{history_path}/version={versions[-1]}").select(*columns))
+    seen = summarise_before(listings_in_time(ranges), ["range_begin", "range_end"], ["listed_at"],
+                            maxima={"_last": F.struct("listed_at", "name")})
+    previous = F.col("_last.name")
+    change = (F.when(F.col("_last").isNull(), "inserted").when(F.col("name").eqNullSafe(previous), "re-listed")
+              .otherwise("renamed"))
+    new = f"{history_path}/version={versions[-1] + 1 if versions else 0}"
+    (seen.select("range_begin", "range_end", "listed_at", change.alias("change"), "name",
+                 previous.alias("previous_name"), "source").write.mode("overwrite").parquet(new))
+    return spark.read.parquet(new)
+
+
+def network_registry_history(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:
+    """Every listing of every range as inserted, renamed or re-listed, stored beside the registry."""
+    registry_path = registry_path or output_path(spark, "registry")
+    ranges = valid_ranges(_networks(spark, tables_dir), ("name", "source", "listed_at"))
+    return merge_history(spark, ranges, f"{registry_path}_history")
+
+
+def network_lookup_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flat table in which each address finds one network, the most specific; written to ``out_dir``."""
+    out_dir = out_dir or output_path(spark, "network-lookup")
+    ranges = current_listings(valid_ranges(_networks(spark, tables_dir), ("name", "source", "listed_at")))
+    narrowest_owners(ranges.select("range_begin", "range_end", "name")).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def network_cidr_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each network name's addresses as the shortest list of CIDR blocks.
+
+    Of the aligned blocks of one size inside an interval, only the first and the last can lie in no
+    larger block that is inside too: the first if its number is odd, the last if its number is even.
+    """
+    ranges = current_listings(valid_ranges(_networks(spark, tables_dir), ("name", "source", "listed_at")))
+    spans = merge_touching(ranges, ["name"], "range_begin", "range_end")
+    sized = (spans.select("name", "range_begin", "range_end", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("bits"))
+             .withColumn("size", F.expr("shiftleft(1L, bits)"))
+             .withColumn("first", F.expr("(range_begin + size - 1) div size"))
+             .withColumn("stop", F.expr("(range_end + 1) div size")).filter("first < stop"))
+    ends = F.array(F.when(F.col("first") % 2 == 1, F.col("first")), F.when(F.col("stop") % 2 == 1, F.col("stop") - 1))
+    blocks = sized.select("name", "bits", "size", F.explode(ends).alias("number")).filter("number is not null")
+    return blocks.select("name", F.concat(long_to_dotted(F.col("number") * F.col("size")), F.lit("/"), 32 - F.col("bits"))
+                         .alias("block"), F.col("size").alias("addresses"))
 
 
 def merge_registry(spark: SparkSession, listings: DataFrame, registry_path: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_group_maximum_is_the_true_maximum(spark):
 
 def test_depth_counts_every_open_range(spark):
     df = spark.createDataFrame([(0, 100), (10, 20), (15, 16), (50, 60)], "range_begin long, range_end long")
-    got = {r.depth: r.ranges for r in range_depth_histogram(df, bin_bits=3).collect()}
+    got = {r.depth: r.ranges for r in range_depth_histogram(df, partitions=3).collect()}
     assert got == {1: 1, 2: 2, 3: 1}
 
 

@@ -124,7 +124,7 @@ def test_overlap_pairs_and_depth_equal_brute_force(spark):
     for b, _ in rows:
         d = sum(1 for rb, re in rows if rb <= b <= re)
         depth[d] = depth.get(d, 0) + 1
-    got = {r.depth: r.ranges for r in range_depth_histogram(df, bin_bits=4).collect()}
+    got = {r.depth: r.ranges for r in range_depth_histogram(df, partitions=5).collect()}
     assert got == depth and sum(got.values()) == len(rows)
 
 
