@@ -80,6 +80,21 @@ def _cut(ids: bytes, size: int) -> Iterator[tuple[int, bytes]]:
         start, end = end, end + size
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of all batches in their order, ``size`` at a time; the last block may be smaller."""
+    held, rows = [], 0
+    for batch in batches:
+        while batch.num_rows:
+            held.append(batch.slice(0, size - rows))
+            batch = batch.slice(held[-1].num_rows)
+            rows += held[-1].num_rows
+            if rows == size:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    tokenizer: str | None = None, end_id: int = 2, capacity: Capacity = Capacity(),
                    keep_ids: bool = False) -> DataFrame:
@@ -90,49 +105,51 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``ids_crc32``, ``sequence_id``, ``offset`` (place in the sequence), and ``ids`` (little-endian
     unsigned 32-bit) if ``keep_ids``.
 
-    Pieces are packed in blocks as they are read, so no document moves between tasks and no
-    task holds more than a block; each block may leave its last sequence part empty. A NULL or
-    empty text is a document of one token, ``end_id``. Repeated rows are packed once each; an
-    empty table gives no rows.
+    Texts are encoded where they are read. Their pieces, a few numbers each (and the ids if
+    ``keep_ids``), are then dealt by hash, so that every block mixes long and short ones however the
+    table is ordered. No task holds more than a block; each block may leave its last sequence part
+    empty. The texts' sizes, read first, only decide the number of tasks. A NULL or empty text is
+    a document of one token, ``end_id``. Repeated rows are packed once each; an empty table gives
+    no rows.
     """
     path = tokenizer or tokenizer_file("byte_bpe_50k.json")
     end_bytes = end_id.to_bytes(4, "little")
-    names = ["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"] + ["ids"] * keep_ids
-
-    def placed(block: list[tuple], first_sequence: int) -> tuple[pa.RecordBatch, int]:
-        lengths = np.array([row[3] for row in block], np.int64)
-        bins = best_fit(lengths, capacity)
-        order = np.argsort(bins, kind="stable")
-        ends = np.cumsum(lengths[order])
-        opens = np.r_[True, bins[order][1:] != bins[order][:-1]] if len(order) else np.empty(0, bool)
-        before = (ends - lengths[order])
-        offsets = np.empty(len(block), np.int64)
-        offsets[order] = before - np.maximum.accumulate(np.where(opens, before, 0))
-        columns = list(zip(*block, strict=True))
-        columns[5:5] = [bins + first_sequence, offsets]
-        types = [id_type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=False)]
-        return pa.RecordBatch.from_arrays(arrays, names), first_sequence + int(bins.max()) + 1
+    names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nonlocal id_type
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
-        sequence, block = TaskContext.get().partitionId() << 36, []
         for rows, texts in slices_by_bytes(batches, "text"):
-            id_type = rows["id"].type
+            pieces = []
             for key, ids in zip(rows["id"].to_pylist(), encoder(texts), strict=True):
                 for piece, (start, part) in enumerate(_cut(ids + end_bytes, capacity.tokens)):
                     row = (key, piece, start, len(part) // 4, zlib.crc32(part))
-                    block.append((*row, part) if keep_ids else row)
-            if len(block) >= capacity.block_pieces:
-                out, sequence = placed(block, sequence)
-                block = []
-                yield out
-        if block:
-            yield placed(block, sequence)[0]
-
-    id_type = pa.int64()
+                    pieces.append((*row, part) if keep_ids else row)
+            columns = zip(zip(*pieces, strict=True), [rows["id"].type, *types], strict=False)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = TaskContext.get().partitionId() << 36
+        for block in _in_blocks(batches, capacity.block_pieces):
+            lengths = block["length"].to_numpy()
+            bins = best_fit(lengths, capacity)
+            order = np.argsort(bins, kind="stable")
+            before = np.cumsum(lengths[order]) - lengths[order]
+            opens = np.r_[True, bins[order][1:] != bins[order][:-1]]
+            offsets = np.empty(len(bins), np.int64)
+            offsets[order] = before - np.maximum.accumulate(np.where(opens, before, 0))
+            placed = (block.add_column(5, "sequence_id", pa.array(bins + sequence))
+                      .add_column(6, "offset", pa.array(offsets)))
+            sequence += int(bins.max()) + 1
+            yield from placed.to_batches()
+
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = (f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, "
-              "ids_crc32 long, sequence_id long, offset long" + ", ids binary" * keep_ids)
-    return rows.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
+    numbers = f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    ids = ", ids binary" * keep_ids
+    # A token has about four bytes of text.
+    pieces = 1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / (4 * capacity.tokens))
+    blocks = 1 + (rows.agg(F.sum(pieces)).first()[0] or 0) // capacity.block_pieces
+    dealt = (rows.mapInArrow(cut, numbers + ids).repartition(blocks, "id", "piece")
+             .sortWithinPartitions(F.xxhash64("id", "piece"), "ids_crc32"))
+    return (dealt.mapInArrow(pack, f"{numbers}, sequence_id long, offset long{ids}")
+            .withColumnRenamed("id", id_col))

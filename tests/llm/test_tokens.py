@@ -58,6 +58,14 @@ def test_packing_places_every_token_once(docs, texts):
         assert end <= 256
 
 
+def test_packing_fills_gaps_of_long_documents_stored_apart_from_short_ones(spark):
+    # Made-up texts: 300 of about 600 tokens in the first files, then 300 of about 400.
+    docs = spark.range(600, numPartitions=6).selectExpr("id doc_id", "repeat(' word', if(id < 300, 600, 400)) text")
+    rows = pack_documents(docs, keep_ids=True).collect()
+    assert len(rows) == 600 and all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+    assert len({r.sequence_id for r in rows}) == 300
+
+
 @pytest.mark.parametrize("capacity", [Capacity(100, 100, 10_000), Capacity(100, 3, 10_000), Capacity(100, 100, 3000)])
 def test_best_fit_respects_every_capacity_and_wastes_little(capacity):
     lengths = np.random.default_rng(3).integers(1, 50, 3000)
