@@ -219,8 +219,15 @@ def client_group_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return group_size_profile(valid_log(_log(spark, tables_dir)).select("ip"), "ip")
 
 
-def read_log_files(spark: SparkSession, root: str, lines_per_split: int | None = None) -> DataFrame:
-    """Read raw log files under ``root`` as ``file_name`` (relative to root), ``offset``, ``line``."""
+def read_log_files(spark: SparkSession, root: str, lines_per_split: int | None = None,
+                   in_parts: bool = False) -> DataFrame:
+    """Read raw log files under ``root`` as ``file_name`` (relative to root), ``offset``, ``line``.
+
+    With ``in_parts``, each log file is a folder ``file_name=<name>`` of successive part files.
+    """
+    if in_parts:
+        return read_lines(spark, root, lines_per_split, "file_name").select(
+            F.col("path").alias("file_name"), "offset", "line")
     lines = read_lines(spark, f"{root.rstrip('/')}/logs/*/*/access.log", lines_per_split)
     prefix = re.escape(root.rstrip("/").split("://", 1)[-1]) + "/"
     return lines.select(F.regexp_replace(F.regexp_replace("path", r"^file:", ""), "^" + prefix, "").alias("file_name"),

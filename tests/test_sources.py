@@ -75,6 +75,19 @@ def test_line_offsets_are_byte_exact(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_offsets_run_through_the_parts_of_a_file(spark, tmp_path):
+    # Made-up log lines of growing length, each file in several parts.
+    rows = [(f"logs/h{h}/a b/access.log", sum(len(f"é{'x' * j}".encode()) + 1 for j in range(i)), f"é{'x' * i}")
+            for h in (1, 2) for i in range(60)]
+    lines = spark.createDataFrame(rows, "file string not null, offset long, line string")
+    (lines.repartitionByRange(7, "file", "offset").sortWithinPartitions("file", "offset").select("file", "line")
+     .write.partitionBy("file").text(str(tmp_path / "parts")))
+    assert len(list((tmp_path / "parts").glob("*/part-*.txt"))) > 2
+    for per_split in (None, 7):
+        got = read_lines(spark, str(tmp_path / "parts"), per_split, parts_of="file")
+        assert sorted((r.path, r.offset, r.line) for r in got.collect()) == sorted(rows)
+
+
 def test_bucketed_tables_join_without_exchange(spark, tmp_path):
     df = spark.range(2000).select((F.col("id") % 97).cast("string").alias("host"), F.col("id").alias("v"))
     a = write_copartitioned(df, "bucket_a", "host", 16, str(tmp_path / "a"))
