@@ -147,13 +147,13 @@ def read_report_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 
 def merge_report_parts(spark: SparkSession, folders: list[str], out_path: str | None = None,
-                       single_file: bool = True) -> DataFrame:
+                       single_file: bool = False) -> DataFrame:
     """Merge report folders into one report ordered by address, range and name.
 
     A row-preserving union (no join between folders) sorted by the numeric values of ip, begin
     and end (unparseable ones last), then name and payload by bytes; ``pos`` is the 1-based
-    position. The ordered report is written as one file (or ordered parts when
-    ``single_file`` is false).
+    position. The ordered report is written as successive part files, or by one task as
+    one file when ``single_file`` is true.
     """
     rows = read_report_folders(spark, folders)
     order = []

@@ -57,3 +57,17 @@ def test_merge_is_a_row_preserving_union(spark, tmp_path):
     rows = merge_report_parts(spark, [str(a), str(b), str(tmp_path / "missing")]).orderBy("pos").collect()
     assert [(r.pos, r.ip, r.name) for r in rows] == [(1, "9.0.0.1", "N"), (2, "10.0.0.2", "M"), (3, "10.0.0.2", "N"),
                                                      (4, "10.0.0.2", "N")]
+
+
+def test_merged_report_is_written_in_successive_parts(spark, tmp_path):
+    lines = [f"10.0.{i % 7}.{i}\t10.0.0.0\t10.0.255.255\tnet\tline {i}" for i in range(200)]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(str(tmp_path / "report"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = merge_report_parts(spark, [str(tmp_path / "report")], str(tmp_path / "merged")).orderBy("pos").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = [p.read_text().splitlines() for p in sorted((tmp_path / "merged").glob("part-*"))]
+    assert sum(map(bool, parts)) > 1
+    assert [x for part in parts for x in part] == ["\t".join(r[1:]) for r in ranked]
+    assert sorted(x for part in parts for x in part) == sorted(lines)
