@@ -13,7 +13,7 @@ from .jaccard_join import near_duplicates
 from .license_scan import scan_licenses
 from .packing import pack_documents
 from .quality_classifier import held_out, score_quality, train_quality_model
-from .sharding import even_tree, shard_documents, with_new_region
+from .sharding import grown_tree, shard_documents
 from .token_counts import token_counts
 from .topk_search import top_k_search
 from .warc import archive_records, read_warc, write_warc
@@ -36,8 +36,7 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
     """Shard and place of every document, and its shard if there were one shard more."""
-    tree = even_tree(shards)
-    placed = shard_documents(read_table(spark, tables_dir, "documents"), tree, with_new_region(tree, shards))
+    placed = shard_documents(read_table(spark, tables_dir, "documents"), grown_tree(shards), grown_tree(shards + 1))
     return placed.withColumn("law", F.lit("key"))
 
 

@@ -41,6 +41,17 @@ def with_new_region(tree: Node, shard: int, weight: float = 1.0) -> Node:
     return Node(tree.name, (*tree.children, Node(f"region-of-shard{shard}", (Node(f"rack-of-shard{shard}", (leaf,)),))))
 
 
+def grown_tree(shards: int, first: int = 24) -> Node:
+    """The tree of ``shards`` shards in a store laid out for ``first``: each later one is a region of its own.
+
+    From ``first`` shards on, one shard more takes rows from the others and moves none between them.
+    """
+    tree = even_tree(min(shards, first))
+    for shard in range(first, shards):
+        tree = with_new_region(tree, shard)
+    return tree
+
+
 def _winner(key: Column, nodes: list[tuple[int, Node]]) -> Column:
     """Number of the node with the smallest draw ``-ln(u) / weight``, ``u`` hashed from key and name."""
     draws = []

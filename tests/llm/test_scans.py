@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from netledger.llm.jobs import assign_shards
 from netledger.llm.license_scan import PHRASES, scan_licenses, signature_rules
 from netledger.llm.quality_classifier import AttentionModel, keep_quality, passage_features, score_quality
 from netledger.llm.sharding import even_tree, shard_documents, with_new_region, with_shard
@@ -31,6 +32,16 @@ def test_a_new_shard_only_takes_rows_and_shares_are_even(spark):
     assert min(sizes) > 1800 and max(sizes) < 2200
 
 
+def test_growing_by_one_shard_gives_the_foretold_shards(spark, tmp_path):
+    spark.range(3000).selectExpr("id doc_id", "'x' text").write.parquet(str(tmp_path / "documents.parquet"))
+    placed = {n: {r.doc_id: (r.shard, r.grown_shard) for r in assign_shards(spark, str(tmp_path), n).collect()}
+              for n in (5, 6, 24, 25, 28, 29)}
+    for n in (5, 24, 28):
+        assert all(placed[n + 1][k][0] == grown for k, (_, grown) in placed[n].items())
+    for n in (24, 28):
+        assert all(grown in (shard, n) for shard, grown in placed[n].values())
+
+
 def test_archives_round_trip_with_revisits_and_pushed_filters(spark, tmp_path):
     pages = {i: h for i, h in enumerate([None, "", "short", "short", "é" * 80, "é" * 80, "z" * 500_000, "é" * 80])}
     df = spark.createDataFrame([(k, None if k == 1 else f"http://x/{k}\r\n", h) for k, h in pages.items()],
