@@ -59,6 +59,9 @@ _NAMED = {  # label stem: name before the word licence, keyword, versions
     "php": ("php", "php", ("3 0", "3 01")),
     "psf": ("python software foundation", "python software", ("2",)),
 }
+# What may stand before a short identifier: the marker, and up to three others joined by "or" or "and".
+_MORE = "(?: (?:by|sa|nc|nd|clause|only|or later|[0-9]{1,2}[a-z]?))?" * 5
+_MARKED = f"(?<=spdx license identifier {f'(?:[a-z0-9]{{1,12}}{_MORE} (?:or|and) )?' * 3})"
 _SINGLE = (
     Rule("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person "
          r"obtaining a copy of this software", 1, 1.0),
@@ -109,6 +112,12 @@ def signature_rules() -> list[Rule]:
         rules += [Rule(f"{stem}-{v.replace(' ', '.')}", keyword,
                        rf"{name} {_LIC}(?: version| v)? ?{v.removesuffix(' 0')}(?: 0)?", 2, 0.95) for v in versions]
         rules.append(Rule(stem, keyword, rf"{name} {_LIC}", 3, 0.8))
+        rules += [Rule(f"{stem}-{v.replace(' ', '.')}", "spdx license identifier",
+                       rf"{_MARKED}{stem} {v if ' ' in v else v + ' 0'}[a-z]?", 1, 1.0) for v in versions]
+    # GNU, Creative Commons, BSD and CC0 identifiers read like the short names above.
+    rules += [Rule(name, "spdx license identifier", f"{_MARKED}{name}", 1, 1.0)
+              for name in ("mit", "isc", "zlib", "unlicense", "wtfpl")]
+    rules += [Rule(f"{stem}-2.0", f"{stem} 2 0", f"{stem} 2 0(?! [0-9])", 2, 0.9) for stem in ("apache", "mpl", "epl")]
     return rules
 
 

@@ -135,3 +135,15 @@ def test_top_k_equals_brute_force_with_ties_and_bad_vectors(spark):
     assert {tuple(r) for r in found} == expected
     assert top_k_search(df.filter("vec_id < 3"), F.lit(True), k=7).count() == 6
     assert top_k_search(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_short_licence_identifiers(spark):
+    # Made-up file headers.
+    want = {"// SPDX-License-Identifier: Apache-2.0": "apache-2.0", "# SPDX-License-Identifier: MIT\nimport isc": "mit",
+            "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+            "SPDX-License-Identifier: (GPL-2.0-or-later OR MIT)": "gpl-2-or-later,mit",
+            "SPDX-License-Identifier: EUPL-1.2": "eupl-1.2", "SPDX-License-Identifier: LPPL-1.3c": "lppl-1.3",
+            "under MPL-2.0": "mpl-2.0", "EPL-2.0": "epl-2.0", "uses Apache 2.0": "apache-2.0",
+            "Apache/2.0.52 on a server at MIT": "", "SPDX-License-Identifier: PSF-2.0": "psf-2"}
+    df = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(df).collect()} == dict(enumerate(want.values()))
