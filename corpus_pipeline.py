@@ -35,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the remaining documents in training sequences."""
-    return pack_documents(docs)
+    """Place the remaining documents, with their token ids, in training sequences."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from netledger.llm.byte_bpe import decode_documents, encode_documents
 from netledger.llm.packing import Capacity, best_fit, pack_documents
 from netledger.llm.pieces import BYTE_BPE_PATTERN, tokenizer_file
@@ -66,6 +67,15 @@ def test_packing_fills_gaps_of_long_documents_stored_apart_from_short_ones(spark
     assert len({r.sequence_id for r in rows}) == 300
 
 
+def test_pipeline_output_holds_the_tokens(spark, docs, texts):
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    ids = defaultdict(bytes)
+    for r in sorted(corpus_pipeline.pack(spark, docs, "").collect(), key=lambda r: r.piece):
+        ids[r.doc_id] += r.ids
+    assert {k: np.frombuffer(v, "<u4").tolist() for k, v in ids.items()} == {
+        k: [*library.encode(t, add_special_tokens=False).ids, 2] for k, t in texts.items()}
+
+
 @pytest.mark.parametrize("capacity", [Capacity(100, 100, 10_000), Capacity(100, 3, 10_000), Capacity(100, 100, 3000)])
 def test_best_fit_respects_every_capacity_and_wastes_little(capacity):
     lengths = np.random.default_rng(3).integers(1, 50, 3000)
