@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from netledger.llm.exact_dedup import drop_exact_copies
 from netledger.llm.jaccard_join import near_duplicates
-from netledger.llm.packing import pack_documents
+from netledger.llm.packing import Capacity, pack_documents
 from netledger.llm.quality_classifier import keep_quality, train_quality_model
 from netledger.session import output_path
 from netledger.sources.tables import read_table
@@ -35,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the remaining documents, with their token ids, in training sequences."""
-    return pack_documents(docs, keep_ids=True)
+    """Place the remaining documents, with their token ids, in training sequences of at most 64 documents."""
+    return pack_documents(docs, capacity=Capacity(documents=64), keep_ids=True)
 
 
 STAGES = [

@@ -76,6 +76,12 @@ def test_pipeline_output_holds_the_tokens(spark, docs, texts):
         k: [*library.encode(t, add_special_tokens=False).ids, 2] for k, t in texts.items()}
 
 
+def test_pipeline_limits_the_documents_of_a_sequence(spark):
+    docs = spark.range(200).selectExpr("id doc_id", "'a' text")
+    sizes = corpus_pipeline.pack(spark, docs, "").groupBy("sequence_id").count().collect()
+    assert sorted(r["count"] for r in sizes) == [8, 64, 64, 64]
+
+
 @pytest.mark.parametrize("capacity", [Capacity(100, 100, 10_000), Capacity(100, 3, 10_000), Capacity(100, 100, 3000)])
 def test_best_fit_respects_every_capacity_and_wastes_little(capacity):
     lengths = np.random.default_rng(3).integers(1, 50, 3000)
