@@ -11,6 +11,7 @@ from .byte_bpe import decode_documents, encode_documents
 from .exact_dedup import exact_groups, lower_ascii
 from .jaccard_join import near_duplicates
 from .license_scan import scan_licenses
+from .mixing import mix_sources
 from .packing import pack_documents
 from .quality_classifier import held_out, score_quality, train_quality_model
 from .sharding import grown_tree, shard_documents
@@ -93,3 +94,10 @@ def archive_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates: 4-word shingles, similarity 0.85 or more."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a mix of all sources takes of every document: weights 3, 1 and 2 in turn, half as many words
+    again as there are, no document more than twice."""
+    return mix_sources(read_table(spark, tables_dir, "documents"), (3.0, 1.0, 2.0), share=1.5, repeats=2).select(
+        "doc_id", "size", "source_size", "target", "taken")
