@@ -152,7 +152,7 @@ def group_variants(words: DataFrame, dominance: int = 2) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     # A word's position ranks it: of several near words the best has the smallest one.
-    ranked = stored(number_rows(words.select("word", "n"), [F.desc("n"), "word"]), "words")
+    ranked = stored(number_rows(stored(words.select("word", "n"), "counts"), [F.desc("n"), "word"]), "words")
     entries = ranked.select("pos", "word").mapInArrow(_entries, "pos long, prefix long, suffix long, kind byte")
     met = (entries.repartition("prefix", "suffix").sortWithinPartitions("prefix", "suffix", "pos")
            .mapInArrow(_near_words, "pos long, near long, best long")
