@@ -18,7 +18,7 @@ from ..operators.ordering import number_rows, sampled_split_points as choose_spl
 from ..operators.quality import error_budget
 from ..operators.udf import reduce_sorted_groups as reduce_groups
 from ..session import output_path
-from ..sources.kvtext import job_output_records, read_kv_text, write_kv_text
+from ..sources.kvtext import JobFolder, job_output_records, read_kv_text, read_stored_folders, write_kv_text
 from ..sources.seqfile import read_sequence_file, write_sequence_file
 from ..sources.tables import read_table
 
@@ -153,21 +153,23 @@ def kv_text_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_kv_text(spark, out_dir)
 
 
-def sequence_file_roundtrip(spark: SparkSession, tables_dir: str, codec: str = "gzip",
+def sequence_file_roundtrip(spark: SparkSession, tables_dir: str, codec: str | None = "gzip",
                             out_dir: str | None = None) -> DataFrame:
-    """Write the runs records as SequenceFiles, plain and compressed, and read both back.
-
-    Returns the compressed read-back; the plain copy is checked to hold the same rows.
-    """
+    """Write the runs records as SequenceFiles compressed with ``codec`` (None: plain) and read them back."""
     out_dir = out_dir or output_path(spark, "kv-seq")
     records = _records(spark, tables_dir, "runs").select("key", "value")
-    write_sequence_file(records, f"{out_dir}/plain")
-    write_sequence_file(records, f"{out_dir}/compressed", codec=codec)
-    plain = read_sequence_file(spark, f"{out_dir}/plain")
-    packed = read_sequence_file(spark, f"{out_dir}/compressed")
-    if plain.exceptAll(packed).limit(1).count() or packed.exceptAll(plain).limit(1).count():
-        raise RuntimeError("compressed and plain SequenceFiles differ")
-    return packed
+    write_sequence_file(records, out_dir, codec=codec)
+    return read_sequence_file(spark, out_dir)
+
+
+def consolidate_job_folders(spark: SparkSession, folders: dict[str, JobFolder], out_dir: str | None = None) -> DataFrame:
+    """Migrate job folders of several formats into one stored table of text records and long pairs.
+
+    Nothing is stored if any number of any folder is bad.
+    """
+    out_dir = out_dir or output_path(spark, "job-records")
+    read_stored_folders(spark, folders).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def run_gaps(key: tuple, rows: Iterator[dict]) -> Iterator[dict]:

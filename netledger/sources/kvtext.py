@@ -8,12 +8,17 @@ adds), never ``_logs``, ``_temporary``, ``.crc`` or ``.tmp`` files.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import split_first, strict_long_or_fail
+from ..operators.multijoin import union_inputs
+from ..session import path_exists
+from .seqfile import COMMITTED_SEQUENCE_FILES, read_sequence_file
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +36,21 @@ def split_kv(df: DataFrame, line_col: str = "line", sep: str = "\t") -> DataFram
     return df.withColumn("key", key).withColumn("value", value)
 
 
-def read_kv_text(spark: SparkSession, paths: str | list[str], sep: str = "\t") -> DataFrame:
-    """Read text files as ``key, value`` rows split at the first ``sep``."""
+def _lines(spark: SparkSession, paths: str | list[str], committed: bool) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(paths)
+    return lines.filter(F.col("_metadata.file_name").rlike(PART_FILE)) if committed else lines
+
+
+def read_kv_text(spark: SparkSession, paths: str | list[str], sep: str = "\t", committed: bool = False) -> DataFrame:
+    """Read text files as ``key, value`` rows split at the first ``sep``; of job folders, ``committed``
+    part files only."""
     key, value = split_first(F.col("value"), sep)
-    return lines.select(key.alias("key"), value.alias("value"))
+    return _lines(spark, paths, committed).select(key.alias("key"), value.alias("value"))
 
 
-def read_long_pairs(spark: SparkSession, paths: str | list[str], sep: str = "\t") -> DataFrame:
+def read_long_pairs(spark: SparkSession, paths: str | list[str], sep: str = "\t", committed: bool = False) -> DataFrame:
     """Read ``key SEP value`` text as ``key:long, value:long``; one bad number fails the job."""
-    pairs = read_kv_text(spark, paths, sep)
+    pairs = read_kv_text(spark, paths, sep, committed)
     return pairs.select(strict_long_or_fail("key", "key").alias("key"),
                         strict_long_or_fail("value", "value").alias("value"))
 
@@ -79,6 +89,52 @@ def read_job_folders(spark: SparkSession, folders: dict[str, str], sep: str = "\
             .select("dataset", "path", key.alias("key"), value.alias("value")))
 
 
+@dataclass(frozen=True)
+class JobFolder:
+    """Where a job left its output, and how it is stored (a name in :data:`FORMATS`)."""
+
+    path: str
+    format: str = "text"
+
+
+def _text_records(spark: SparkSession, path: str) -> DataFrame:
+    return read_kv_text(spark, path, committed=True)
+
+
+def _long_records(spark: SparkSession, path: str) -> DataFrame:
+    return read_long_pairs(spark, path, committed=True).toDF("long_key", "long_value")
+
+
+def _binary_records(spark: SparkSession, path: str) -> DataFrame:
+    return read_sequence_file(spark, f"{path}/{COMMITTED_SEQUENCE_FILES}")
+
+
+#: Readers of job folders by format: ``key SEP value`` text, text of two long integers, binary key/value files.
+FORMATS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "text": _text_records, "long pairs": _long_records, "binary": _binary_records}
+
+
+def read_stored_folders(spark: SparkSession, folders: dict[str, JobFolder]) -> DataFrame:
+    """Records of job folders that are each stored in a format of their own, in one table.
+
+    Returns ``dataset, key, value`` for records of text and ``dataset, long_key, long_value`` for long pairs;
+    the columns of the other kind are NULL. Only committed part files count. A missing folder is
+    skipped with a warning; a number that does not parse fails the job that reads the result.
+    """
+    unknown = sorted({f.format for f in folders.values()} - set(FORMATS))
+    if unknown:
+        raise ValueError(f"unknown formats {unknown}; known are {sorted(FORMATS)}")
+    kinds = [spark.createDataFrame([], "key string, value string, long_key long, long_value long")]
+    names = [""]
+    for name, folder in folders.items():
+        if path_exists(spark, folder.path):
+            kinds.append(FORMATS[folder.format](spark, folder.path))
+            names.append(name)
+        else:
+            log.warning("skipping missing dataset %s at %s", name, folder.path)
+    return union_inputs(kinds, tag="dataset", names=names).select("dataset", "key", "value", "long_key", "long_value")
+
+
 def job_output_records(lines: DataFrame, datasets: list[str] | None = None, path_col: str = "path",
                        line_col: str = "line", sep: str = "\t") -> DataFrame:
     """Records of stored job-output lines (a table of ``path, offset, line``).

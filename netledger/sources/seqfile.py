@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Glob of the part files that a finished job leaves, which have numbers of five digits or six.
+COMMITTED_SEQUENCE_FILES = "{part-[0-9][0-9][0-9][0-9][0-9],part-[0-9][0-9][0-9][0-9][0-9][0-9]}"
+
 CODECS = {
     None: None,
     "gzip": "org.apache.hadoop.io.compress.GzipCodec",

@@ -7,8 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from netledger.operators import chain_stages, map_records, reduce_sorted_groups
+from netledger.plans.kv_jobs import consolidate_job_folders, sequence_file_roundtrip
+from netledger.session import path_exists
 from netledger.sources import (read_job_folders, read_kv_text, read_lines, read_sequence_file, write_copartitioned,
                                write_kv_text, write_sequence_file)
+from netledger.sources.kvtext import JobFolder, read_stored_folders
 
 # Made up for the test: keys and values with TABs, quotes, commas and non-ASCII text.
 PAIRS = [("k1", "plain"), ("k 2", 'say "hi", ok'), ("k3", "tab\there"), ("ключ", "значение ü"), ("k5", ""),
@@ -177,3 +180,43 @@ def test_log_table_load_is_idempotent(spark, tmp_path):
     for df in (first, first, second, second):
         table = load_log_once(df.withColumn("ingested_at", F.to_timestamp("t")).drop("t"), path)
     assert sorted((r.file_name, r.offset) for r in table.collect()) == [("a", 0), ("b", 5), ("c", 9)]
+
+
+def _job_folders(spark, root):
+    """Three made-up job folders: text, binary and long pairs, the first also with an unfinished file."""
+    rows = spark.createDataFrame([("a", "1\t2"), ("", ""), ("\u00e9 ", "x"), ("a", "1\t2")], "key string, value string")
+    write_kv_text(rows, f"{root}/notes")
+    (root / "notes" / "part-00000.tmp").write_text("unfinished\t1\n")
+    write_sequence_file(rows, f"{root}/runs")
+    write_kv_text(spark.createDataFrame([(-5, 7), (9, 2 ** 63 - 1)], "key long, value long"), f"{root}/pairs")
+    return {"notes": JobFolder(f"{root}/notes"), "runs": JobFolder(f"{root}/runs", "binary"),
+            "pairs": JobFolder(f"{root}/pairs", "long pairs")}
+
+
+def test_folders_of_several_formats_make_one_table(spark, tmp_path, caplog):
+    folders = _job_folders(spark, tmp_path)
+    rows = [tuple(r) for r in read_stored_folders(spark, folders | {"gone": JobFolder(f"{tmp_path}/gone")}).collect()]
+    assert "gone" in caplog.text
+    of = {name: sorted(r[1:] for r in rows if r[0] == name) for name in ("notes", "runs")}
+    assert of["notes"] == of["runs"] == sorted([("a", "1\t2", None, None)] * 2 + [("", "", None, None), ("\u00e9 ", "x", None, None)])
+    assert sorted(r for r in rows if r[0] == "pairs") == [("pairs", None, None, -5, 7), ("pairs", None, None, 9, 2 ** 63 - 1)]
+    fewer = read_stored_folders(spark, {k: folders[k] for k in ("runs", "pairs")}).collect()
+    assert sorted(map(str, fewer)) == sorted(str(r) for r in read_stored_folders(spark, folders).filter("dataset <> 'notes'").collect())
+
+
+def test_one_bad_number_stores_nothing(spark, tmp_path):
+    folders = _job_folders(spark, tmp_path)
+    (tmp_path / "pairs" / "part-00009").write_text("12\t1 2\n")
+    with pytest.raises(Exception, match="unparseable value: '1 2'"):
+        consolidate_job_folders(spark, folders, f"{tmp_path}/out")
+    assert not path_exists(spark, f"{tmp_path}/out/_SUCCESS")
+
+
+def test_unknown_format_is_named(spark):
+    with pytest.raises(ValueError, match="parchment"):
+        read_stored_folders(spark, {"a": JobFolder("/nowhere", "parchment")})
+
+
+def test_sequence_files_hold_the_same_rows_with_and_without_compression(spark, data_root):
+    copies = [sorted(map(tuple, sequence_file_roundtrip(spark, f"{data_root}/odd", codec).collect())) for codec in (None, "gzip", "bzip2")]
+    assert copies[0] and copies[0] == copies[1] == copies[2]
