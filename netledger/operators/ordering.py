@@ -50,27 +50,43 @@ def total_order_sort(df: DataFrame, keys: list[str], parts: int, tie_break: list
     return df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys, *(tie_break or []))
 
 
-def sampled_split_points(df: DataFrame, key: str, parts: int, probability: float = 0.1,
-                         max_samples: int = 100, seed: int = 17) -> DataFrame:
-    """``parts - 1`` split points drawn from a random sample of ``key``.
-
-    Each row is drawn with ``probability``; at most ``max_samples`` drawn keys are kept (a
-    uniform subset, chosen by smallest random tag). Split ``i`` is the sample key at 0-based
-    index ``round((m + 1) * i / parts) - 1`` of the sorted sample of size ``m``, the order
-    statistic whose expected rank is the ``i / parts`` quantile. The sample is bounded, so
-    ranking it in one partition is cheap. When nothing is drawn the keys themselves are used.
+def _balanced_splits(before: list[int], total: int, parts: int) -> tuple[float, list[int]]:
+    """Indexes of the keys, of which ``before`` rows are smaller, nearest to even splits, and the largest
+    deviation of a part from its even share, in shares."""
+    chosen = [min(range(len(before)), key=lambda i: abs(before[i] * parts - total * k)) for k in range(1, parts)]
+    cuts = [0, *(before[i] for i in chosen), total]
+    return max(abs((b - a) * parts / total - 1) for a, b in zip(cuts, cuts[1:], strict=False)), chosen
+
+
+def sampled_split_points(df: DataFrame, key: str, parts: int, probability: float = 0.1, max_samples: int = 100,
+                         seed: int = 17, tolerance: float = 0.4, draws: int = 50) -> DataFrame:
+    """``parts - 1`` split points from a random sample of ``key``: ``split_no`` (from 1), ``split_key``.
+
+    Each row is drawn with ``probability``; at most ``max_samples`` drawn keys are kept. One aggregate then
+    counts the rows below every drawn key, so splits are chosen by their exact ranks. If a part would
+    still be off its even share by more than ``tolerance`` of it, a new sample is drawn, ``draws`` times at
+    most; the best splits seen are returned, as a key that very many rows share may allow no better.
+    NULL keys are ignored; without keys there are no splits.
     """
-    drawn = df.select(key).sample(fraction=probability, seed=seed)
-    if drawn.limit(1).count() == 0:
-        drawn = df.select(key)
-    sample = (drawn.withColumn("_r", F.rand(seed)).orderBy("_r").limit(max_samples)
-              .withColumn("_i", F.row_number().over(Window.orderBy(key)) - 1)
-              .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy())))
-    splits = F.sequence(F.lit(1), F.lit(parts - 1))
-    chosen = sample.select(key, "_i", "_m", F.explode(splits).alias("split_no")).filter(
-        F.col("_i") == F.least(F.greatest(F.round((F.col("_m") + 1) * F.col("split_no") / parts).cast("long") - 1,
-                                          F.lit(0)), F.col("_m") - 1))
-    return chosen.select(F.col("split_no").cast("int"), F.col(key).alias("split_key"))
+    spark, keys = df.sparkSession, df.select(F.col(key).alias("split_key")).filter("split_key IS NOT NULL")
+    best: tuple[float, list] = (float("inf"), [])
+    for draw in range(draws):
+        sample = keys.sample(fraction=probability, seed=seed + draw).orderBy(F.rand(seed + draw)).limit(max_samples)
+        drawn = sorted({r.split_key for r in sample.collect()})
+        if not drawn:
+            if keys.isEmpty():
+                break
+            drawn = sorted({r.split_key for r in keys.orderBy(F.rand(seed + draw)).limit(max_samples).collect()})
+        points = F.array(*[F.lit(k) for k in drawn])
+        place = F.size(F.filter(points, lambda k: k <= F.col("split_key")))
+        counts = {r.place: r["count"] for r in keys.groupBy(place.alias("place")).count().collect()}
+        before = [sum(n for p, n in counts.items() if p <= i) for i in range(len(drawn))]
+        off, chosen = _balanced_splits(before, sum(counts.values()), parts)
+        best = min(best, (off, [drawn[i] for i in chosen]), key=lambda b: b[0])
+        if off <= tolerance:
+            break
+    kind = keys.schema["split_key"].dataType.simpleString()
+    return spark.createDataFrame(list(enumerate(best[1], 1)), f"split_no int, split_key {kind}")
 
 
 def key_field_columns(df: DataFrame, col: str, fields: list[KeyField], sep: str = "\t",
