@@ -79,6 +79,27 @@ def range_depth_histogram(ranges: DataFrame, begin: str = "range_begin", end: st
             .groupBy("depth").agg(F.sum("begins").alias("ranges")))
 
 
+def points_within(points: DataFrame, ranges: DataFrame, values: list[str], point: str = "ip", begin: str = "range_begin",
+                  end: str = "range_end") -> DataFrame:
+    """Sums of ``values`` over the points inside each distinct range, 0 where there are none.
+
+    A range's sum is the running total up to its end less that before its begin. Points and bounds are
+    swept once in address order, so no row is made for a point and a range.
+    """
+    bounds = ranges.select(begin, end).distinct()
+    nothing = [F.lit(0).cast("long").alias(v) for v in values]
+    # At one address a range's begin comes before the points, its end after them.
+    marks = (points.select(F.col(point).alias("at"), F.lit(1).alias("order"), *[F.col(v).cast("long").alias(v) for v in values])
+             .union(bounds.select(begin, F.lit(0), *nothing).distinct())
+             .union(bounds.select(end, F.lit(2), *nothing).distinct()))
+    swept = summarise_before(marks, [], ["at", "order"], sums={f"_{v}": v for v in values}).filter("order <> 1")
+    totals = [F.coalesce(f"_{v}", F.lit(0)) for v in values]
+    below = swept.filter("order = 0").select(F.col("at").alias(begin), *[t.alias(f"_below_{v}") for t, v in zip(totals, values, strict=True)])
+    upto = swept.filter("order = 2").select(F.col("at").alias(end), *[t.alias(f"_upto_{v}") for t, v in zip(totals, values, strict=True)])
+    return bounds.join(below, begin).join(upto, end).select(
+        begin, end, *[(F.col(f"_upto_{v}") - F.col(f"_below_{v}")).alias(v) for v in values])
+
+
 def merge_touching(spans: DataFrame, keys: list[str], begin: str, end: str) -> DataFrame:
     """``keys, begin, end``: the spans of each key with overlapping and touching ones merged."""
     seen = summarise_before(spans.select(*keys, begin, end).distinct(), keys, [begin, end], maxima={"_reach": end})

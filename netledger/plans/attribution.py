@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions.ipv4 import dotted_to_long, long_to_dotted
 from ..functions.logfields import request_time
+from ..operators.intervals import narrowest_owners, points_within
 from ..operators.ordering import number_rows, summarise_before
 from ..operators.quality import counter_report, error_budget, stage_funnel
+from ..operators.range_join import range_join
 from ..operators.shards import shard_by_address, shard_load, split_ranges
 from ..session import output_path
 from ..sources.kvtext import read_job_folders
@@ -314,38 +316,25 @@ def range_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lines and clients per distinct valid range (begin, end, name), idle ranges included."""
     log, networks = _inputs(spark, tables_dir)
     ranges = valid_ranges(networks).distinct()
-    lines = valid_log(log).select("file_name", "offset", "ip")
-    pairs = attribute(lines, ranges).distinct()
-    hits = (pairs.groupBy("range_begin", "range_end", "name")
-            .agg(F.count(F.lit(1)).alias("hits"), F.countDistinct("ip").alias("clients")))
-    h = hits.select(*[F.col(c).alias(f"_h_{c}") for c in hits.columns])
-    cond = ((ranges["range_begin"] == h["_h_range_begin"]) & (ranges["range_end"] == h["_h_range_end"])
-            & ranges["name"].eqNullSafe(h["_h_name"]))
-    return ranges.join(h, cond, "left").select(
-        "range_begin", "range_end", "name",
-        F.coalesce("_h_hits", F.lit(0)).cast("long").alias("hits"),
-        F.coalesce("_h_clients", F.lit(0)).cast("long").alias("clients"))
+    clients = (distinct_lines(valid_log(log).select("file_name", "offset", "ip")).groupBy("ip")
+               .agg(F.count(F.lit(1)).alias("hits"), F.lit(1).alias("clients")))
+    return ranges.join(points_within(clients, ranges, ["hits", "clients"]), ["range_begin", "range_end"]).select(
+        "range_begin", "range_end", "name", "hits", "clients")
 
 
 def most_specific_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each distinct valid line, the narrowest valid range containing its address.
 
-    Ties go to the smaller begin, then name by bytes (NULL last), source, earlier listing.
-    Lines in no range keep NULL range columns.
+    Ties go to the smaller begin, then name by bytes (NULL last). Lines in no range keep NULL range
+    columns. Ranges are first compiled into disjoint segments, so a line meets one of them at most.
     """
     log, networks = _inputs(spark, tables_dir)
-    ranges = valid_ranges(networks, ("name", "source", "listed_at")).distinct()
-    # Copies of a line yield identical candidates, so grouping by line after the join also
-    # removes re-delivered copies.
-    lines = valid_log(log).select("file_name", "offset", "ip")
-    joined = attribute(lines, ranges, how="left")
-    choice = F.when(F.col("range_begin").isNotNull(), F.struct(
-        (F.col("range_end") - F.col("range_begin")).alias("w"), F.col("range_begin").alias("b"),
-        F.col("name").isNull().alias("nn"), F.col("name").alias("n"), F.col("source").alias("s"),
-        F.col("listed_at").alias("t"), F.col("range_end").alias("e")))
-    best = joined.groupBy("file_name", "offset", "ip").agg(F.min(choice).alias("_c"))
-    return best.select("file_name", "offset", "ip", F.col("_c.b").alias("range_begin"),
-                       F.col("_c.e").alias("range_end"), F.col("_c.n").alias("name"))
+    named = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name"))
+    ranges = valid_ranges(networks).groupBy("range_begin", "range_end").agg(named.alias("_n")).select(
+        "range_begin", "range_end", F.col("_n.name").alias("name"))
+    lines = distinct_lines(valid_log(log).select("file_name", "offset", "ip"))
+    found = range_join(lines, narrowest_owners(ranges), begin="segment_begin", end="segment_end", how="left")
+    return found.select("file_name", "offset", "ip", "range_begin", "range_end", "name")
 
 
 def attribute_log_at_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
