@@ -45,6 +45,18 @@ def _ranked(df: DataFrame, key: str, name: str, payload: list[str], order_by: li
     )
 
 
+def _outer_join(inputs: list[DataFrame], key: str) -> DataFrame:
+    """Full outer join by inner joins, which adaptive execution can split where a key is hot (it never
+    splits a full outer one). Every input first gets an empty row for each key that only others hold.
+    Rows with a NULL key match nothing.
+    """
+    keys = reduce(lambda a, b: a.union(b), [df.select(key).distinct() for df in inputs]).distinct()
+    whole = [df.unionByName(keys.join(df.select(key), key, "left_anti"), allowMissingColumns=True) for df in inputs]
+    alone = [df.filter(F.col(key).isNull()) for df in inputs]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [reduce(lambda a, b: a.join(b, on=key), whole), *alone])
+
+
 def multi_join(inputs: list[tuple[str, DataFrame]], key: str, payload: list[str], how: str = "inner",
                order_by: list[str] | None = None, number: bool = True) -> DataFrame:
     """Fold an N-way ``inner`` or ``full`` join on ``key``; optionally add duplicate numbering.
@@ -63,7 +75,7 @@ def multi_join(inputs: list[tuple[str, DataFrame]], key: str, payload: list[str]
         ranked = [_ranked(df, key, name, payload, order_by, size) for (name, df), size in zip(inputs, sizes)]
     else:
         ranked = [df.select(key, *[F.col(c).alias(f"{name}_{c}") for c in payload]) for name, df in inputs]
-    joined = reduce(lambda left, right: left.join(right, on=key, how=how), ranked)
+    joined = _outer_join(ranked, key) if how == "full" else reduce(lambda a, b: a.join(b, on=key), ranked)
     cols = [key] + [f"{name}_{c}" for name, _ in inputs for c in payload]
     if not number:
         return joined.select(*cols)
