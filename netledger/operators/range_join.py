@@ -9,8 +9,8 @@ exactly one bin, and each (point, range) pair is found once because the point's
 The exploded range side is broadcast only after its size has been measured and found below
 ``broadcast_bytes``. Beyond that the join is a shuffle join on the bin. Bins whose points exceed
 ``hot_bin_rows`` (found by a pre-aggregated count of points per bin, so the list is at most
-rows / hot_bin_rows long) are salted: their points are spread over ``salt`` sub-keys by a hash
-of the row, and only their range rows are replicated once per sub-key. Each (point, range)
+rows / hot_bin_rows long) are salted: their points are spread by a hash of the row over as many
+sub-keys as keep each near ``hot_bin_rows`` points, and only their range rows are replicated once per sub-key. Each (point, range)
 pair is still found exactly once. Adaptive skew handling covers the rest.
 """
 
@@ -25,7 +25,6 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 BROADCAST_CONF = "spark.netledger.rangeJoin.broadcastBytes"
 HOT_BIN_CONF = "spark.netledger.rangeJoin.hotBinRows"
 DEFAULT_HOT_BIN_ROWS = 10_000_000
-DEFAULT_SALT = 32
 
 
 def explode_bins(ranges: DataFrame, begin: str, end: str, bin_bits: int, bin_col: str = "_rbin") -> DataFrame:
@@ -61,16 +60,16 @@ def choose_broadcast(ranges: DataFrame, begin: str, end: str, bin_bits: int,
     return estimated_bin_bytes(ranges, begin, end, bin_bits) <= limit
 
 
-def hot_bins(probes: DataFrame, hot_bin_rows: int) -> list[int]:
-    """Bins probed by more than ``hot_bin_rows`` points (at most rows / hot_bin_rows of them)."""
+def hot_bins(probes: DataFrame, hot_bin_rows: int) -> dict[int, int]:
+    """Sub-keys needed by each bin that more than ``hot_bin_rows`` points probe (at most rows / hot_bin_rows bins)."""
     counts = probes.groupBy("_pbin").agg(F.count(F.lit(1)).alias("_n"))
-    return [r["_pbin"] for r in counts.filter(F.col("_n") > hot_bin_rows).select("_pbin").collect()]
+    return {r["_pbin"]: -(-r["_n"] // hot_bin_rows) for r in counts.filter(F.col("_n") > hot_bin_rows).collect()}
 
 
 def range_join(points: DataFrame, ranges: DataFrame, point: str = "ip", begin: str = "range_begin",
                end: str = "range_end", how: str = "inner", bin_bits: int = DEFAULT_BIN_BITS,
                strategy: str = "auto", broadcast_bytes: int | None = None,
-               extra_condition: Column | None = None, salt: int = DEFAULT_SALT,
+               extra_condition: Column | None = None,
                hot_bin_rows: int | None = None) -> DataFrame:
     """Join every point row to every range row with ``begin <= point <= end``.
 
@@ -78,7 +77,7 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str = "ip", begin: s
     ``left`` (points without a containing range keep one row with NULL range columns).
     Column names of the two inputs must not overlap. ``strategy`` is ``auto`` (broadcast the
     binned ranges when measured small enough), ``broadcast`` or ``shuffle``. In a shuffle join,
-    bins probed by more than ``hot_bin_rows`` points are spread over ``salt`` sub-keys (not for
+    bins probed by more than ``hot_bin_rows`` points are spread over sub-keys of about that size (not for
     streaming points, where a count cannot be taken up front).
     """
     if how not in ("inner", "left"):
@@ -91,16 +90,15 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str = "ip", begin: s
     cond = (F.col("_pbin") == F.col("_rbin")) & F.col(point).between(F.col(begin), F.col(end))
     if choose_broadcast(ranges, begin, end, bin_bits, strategy, broadcast_bytes):
         bins = F.broadcast(bins)
-    elif salt > 1 and not points.isStreaming:
+    elif not points.isStreaming:
         if hot_bin_rows is None:
             hot_bin_rows = int(points.sparkSession.conf.get(HOT_BIN_CONF, str(DEFAULT_HOT_BIN_ROWS)))
         hot = hot_bins(probes, hot_bin_rows)
         if hot:
-            probes = probes.withColumn("_psalt", F.when(
-                F.col("_pbin").isin(hot), F.pmod(F.xxhash64(*points.columns), F.lit(salt))).otherwise(F.lit(0)))
-            bins = bins.withColumn("_rsalt", F.explode(F.when(
-                F.col("_rbin").isin(hot), F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long")))
-                .otherwise(F.array(F.lit(0).cast("long")))))
+            salts = F.create_map(*[F.lit(v) for pair in hot.items() for v in pair])
+            probes = probes.withColumn("_psalt", F.pmod(F.xxhash64(*points.columns), F.coalesce(salts[F.col("_pbin")], F.lit(1))))
+            bins = bins.withColumn("_rsalt", F.explode(F.sequence(
+                F.lit(0).cast("long"), F.coalesce(salts[F.col("_rbin")], F.lit(1)).cast("long") - 1)))
             cond = cond & (F.col("_psalt") == F.col("_rsalt"))
     if extra_condition is not None:
         cond = cond & extra_condition

@@ -10,7 +10,9 @@ from netledger.operators import (bucket_stats, coverage_intervals, error_budget,
                                  number_rows, overlap_pairs, override_join, partition_by_key_fields,
                                  range_depth_histogram, range_join, sampled_split_points, secondary_sort_groups,
                                  split_ranges, total_order_sort)
+from netledger.operators.intervals import points_within
 from netledger.operators.ordering import previous_in_order
+from netledger.operators.range_join import hot_bins
 from netledger.operators.shards import shard_load
 
 
@@ -252,6 +254,41 @@ def test_sampled_split_points_balance(spark):
     assert all(0.2 * 3000 <= s <= 0.5 * 3000 for s in sizes)
 
 
+def test_split_points_keep_parts_balanced_on_small_samples(spark):
+    df = spark.range(90).select("id").cache()
+    for seed in range(50):
+        first, second = (r.split_key for r in sampled_split_points(df, "id", 3, seed=100 * seed).collect())
+        assert all(18 <= size <= 45 for size in (first, second - first, 90 - second)), (seed, first, second)
+
+
+def test_split_points_of_one_common_key_and_of_no_keys(spark):
+    same = spark.range(50).select(F.lit(7).alias("k"))
+    assert [tuple(r) for r in sampled_split_points(same, "k", 3, draws=2).collect()] == [(1, 7), (2, 7)]
+    assert sampled_split_points(same.filter("k < 0"), "k", 3).count() == 0
+
+
+def test_hot_bins_get_sub_keys_by_their_load(spark):
+    points = spark.range(1000).select(F.when(F.col("id") < 900, 1).otherwise(2).alias("_pbin"))
+    assert hot_bins(points, 60) == {1: 15, 2: 2}
+
+
+def test_points_within_equal_brute_force(spark):
+    rnd = random.Random(5)
+    points = [(ip, rnd.randrange(1, 9)) for ip in rnd.sample(range(200), 90)]
+    ranges = [(b, b + rnd.choice([0, 3, 50])) for b in (rnd.randrange(0, 200) for _ in range(60))]
+    found = points_within(spark.createDataFrame(points, "ip long, n long"),
+                          spark.createDataFrame(ranges, "range_begin long, range_end long"), ["n"])
+    assert sorted(map(tuple, found.collect())) == sorted((b, e, sum(n for ip, n in points if b <= ip <= e)) for b, e in set(ranges))
+
+
+def test_outer_join_keeps_rows_without_a_key_apart(spark):
+    a = spark.createDataFrame([("x", 1), ("x", 2), (None, 3)], "k string, v int")
+    b = spark.createDataFrame([("x", 4), ("y", 5), (None, 6)], "k string, v int")
+    joined = multi_join([("a", a), ("b", b)], "k", ["v"], how="full", number=False)
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(
+        [("x", 1, 4), ("x", 2, 4), ("y", None, 5), (None, 3, None), (None, None, 6)], key=str)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_hot_bins_equal_brute_force(spark, how):
     rnd = random.Random(21)
@@ -262,7 +299,7 @@ def test_salted_hot_bins_equal_brute_force(spark, how):
     pdf = spark.createDataFrame([(p, i) for i, p in enumerate(points)], "ip long, row long")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = range_join(pdf, rdf, bin_bits=6, strategy="shuffle", salt=4, hot_bin_rows=50, how=how)
+        joined = range_join(pdf, rdf, bin_bits=6, strategy="shuffle", hot_bin_rows=50, how=how)
         plan = joined._jdf.queryExecution().executedPlan().toString()
         got = sorted((r.row, r.range_begin, r.range_end) for r in joined.collect())
     finally:
