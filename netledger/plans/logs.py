@@ -33,16 +33,14 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_access_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed ``ip, payload`` per log row; rows without a valid address are quarantined with a reason.
 
-    Writes ``valid`` and ``quarantine`` tables under ``out_dir`` and returns every row.
+    Stores every row once, under ``out_dir``: the typed table in ``outcome=valid`` and the quarantine in
+    ``outcome=quarantine``. Returns both.
     """
     out_dir = out_dir or output_path(spark, "parsed-log")
-    parsed = parse_log(_log(spark, tables_dir))
-    parsed.write.mode("errorifexists").parquet(f"{out_dir}/all")
-    stored = spark.read.parquet(f"{out_dir}/all")
-    stored.filter(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("errorifexists").parquet(
-        f"{out_dir}/valid")
-    stored.filter(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return stored.select("file_name", "offset", "ip", "payload", "reject_reason")
+    outcome = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
+    (parse_log(_log(spark, tables_dir)).withColumn("outcome", outcome)
+     .write.mode("errorifexists").partitionBy("outcome").parquet(out_dir))
+    return spark.read.parquet(out_dir).select("file_name", "offset", "ip", "payload", "reject_reason")
 
 
 def load_log_once(incoming: DataFrame, table_path: str) -> DataFrame:
