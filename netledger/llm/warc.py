@@ -65,6 +65,7 @@ class Written(WriterCommitMessage):
 
 class WarcWriter(DataSourceArrowWriter):
     """Writes files under names of their own; only files that a finished job lists are ever read.
+    Every job leaves a list of its own, so later jobs add records to a folder.
 
     A lost or repeated task therefore leaves unlisted files at most.
     """
@@ -92,7 +93,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, folder = _open(self.path)
         store.create_dir(folder, recursive=True)
-        with store.open_output_stream(f"{folder}/_files") as out:
+        with store.open_output_stream(f"{folder}/_files-{uuid.uuid4().hex}") as out:
             out.write("".join(f"{name}\n" for m in messages if m for name in m.files).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
@@ -123,10 +124,12 @@ class WarcReader(DataSourceReader):
         store, folder = _open(self.path)
         found = store.get_file_info(fs.FileSelector(folder)) if store.get_file_info(folder).type == fs.FileType.Directory \
             else [store.get_file_info(folder)]
-        listed = next((f.path for f in found if f.base_name == "_files"), None)
-        if listed:
-            with store.open_input_stream(listed) as lines:
-                names = lines.read().decode().split()
+        lists = [f.path for f in found if f.base_name.startswith("_files-")]
+        if lists:
+            names = []
+            for listed in lists:
+                with store.open_input_stream(listed) as lines:
+                    names += lines.read().decode().split()
         else:
             names = [f.base_name for f in found if re.search(r"\.warc(\.gz)?$", f.base_name)]
         base = self.path.rstrip("/") if found and found[0].path != folder else self.path.rpartition("/")[0]
@@ -239,14 +242,15 @@ class WarcSource(DataSource):
 
 
 def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """Records of an archive file or folder. Filters on header columns reach the reader."""
+    """Records of an archive file or folder. Filters on header columns reach the reader, for which the
+    session's setting ``spark.sql.python.filterPushdown.enabled`` is switched on."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 
 
 def write_warc(records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write records with the columns of :data:`SCHEMA` to gzipped archives in a new folder."""
+    """Write records with the columns of :data:`SCHEMA` to gzipped archives in a folder, beside those already there."""
     records.sparkSession.dataSource.register(WarcSource)
     columns = [part.split()[0] for part in SCHEMA.split(", ")]
     records.select(*columns).write.format("warc").option("date", date).mode("append").save(path)
