@@ -105,9 +105,9 @@ class BitSlicedIndex:
 
 def quantised(vector: Column, scale: float = 64.0) -> Column:
     """``floor(scale * x)`` of each component as integers; NULL for a vector that is NULL or holds
-    a NULL, NaN or infinite component."""
+    a NULL, NaN or infinite component. Search is exact while inner products stay below 2**62."""
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
-    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int")))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_k_search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
