@@ -25,8 +25,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     first and ``growth`` times more each level (the first level also splits by length, as texts
     that end at different places differ). A group is settled once it has one row or its texts have
     ended, so texts are compared byte by byte as far as they agree and no digest decides equality.
-    Rows of a group are counted before they are shuffled and join their group's totals by a join
-    that adaptive execution splits when skewed, so no task gathers a group, however large.
+    Rows of a group are counted before they are shuffled. The totals are stored before rows join them,
+    since adaptive execution splits a skewed join only if neither side is aggregated right before it;
+    so no task gathers a group, however large.
 
     Levels are written to the job's shared output folder: a lost executor repeats one level at
     most. A NULL text is an empty text. Ids must be unique and not NULL; an empty table gives an
@@ -41,7 +42,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         split = level.select("*", F.octet_length("rest").alias("size"),
                              F.substring("rest", 1, width).alias("digit"))
         keys = ["size", "digit"] + ["group"] * (number > 0)
-        totals = split.groupBy(*keys).agg(F.max("id").alias("keep"), F.count(F.lit(1)).alias("rows"))
+        (split.groupBy(*keys).agg(F.max("id").alias("keep"), F.count(F.lit(1)).alias("rows"))
+         .write.parquet(f"{folder}/totals={number}"))
+        totals = spark.read.parquet(f"{folder}/totals={number}").drop("totals")
         ended = (F.col("rows") == 1) | (F.col("size") <= width)
         rest = F.when(~ended, F.expr(f"substring(rest, {width + 1})"))
         path = f"{folder}/level={number}"
