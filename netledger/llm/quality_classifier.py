@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ PASSAGE_BYTES = 1500
 
 #: Characters told apart one by one besides letter case, digits and white space.
 _MARKS = b".,;:!?#*%&$|-\"'()/=<>_@+~^[]{}\\`"
-_FINE = np.full(256, 63, np.int64)  # bytes of non-ASCII letters
+_FINE = np.full(256, 63, np.uint8)  # bytes of non-ASCII letters
 _FINE[:32] = 62
 for _i, _group in enumerate([b" ", b"\n", b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
                              *[bytes([_c]) for _c in b"abcdefghijklmnopqrstuvwxyz"]]):
@@ -25,7 +26,7 @@ for _i, _group in enumerate([b" ", b"\n", b"0123456789", b"ABCDEFGHIJKLMNOPQRSTU
 for _i, _mark in enumerate(_MARKS):
     _FINE[_mark] = 30 + _i % 32
 #: Coarser kinds for pairs of neighbours: letters are one kind, frequent marks keep their own.
-_COARSE = np.array([0, 1, 2, 3, *[4] * 26, *range(5, 15), *[14] * 22, 15, 15])[_FINE]
+_COARSE = np.array([0, 1, 2, 3, *[4] * 26, *range(5, 15), *[14] * 22, 15, 15], np.uint8)[_FINE]
 N_FEATURES = 64 + 256 + 2
 
 
@@ -39,16 +40,22 @@ def passage_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(r) for r in raw], np.int64)
     passages = np.maximum(1, -(-sizes // PASSAGE_BYTES))
     parts = [r[i * PASSAGE_BYTES:(i + 1) * PASSAGE_BYTES] for r, n in zip(raw, passages, strict=True) for i in range(n)]
+    out = [_describe(parts[i:i + 256]) for i in range(0, len(parts), 256)]
+    return np.vstack(out) if out else np.empty((0, N_FEATURES), np.float32), passages
+
+
+def _describe(parts: list[bytes]) -> np.ndarray:
+    """Feature rows of some passages; its arrays take about 20 bytes for each byte of text."""
     length = np.array([len(p) for p in parts], np.int64)
     data = np.frombuffer(b"".join(parts), np.uint8)
-    owner = np.repeat(np.arange(len(parts)), length)
+    owner = np.repeat(np.arange(len(parts), dtype=np.int32), length)
     single = np.bincount(owner * 64 + _FINE[data], minlength=64 * len(parts)).reshape(-1, 64)
     kind = _COARSE[data]
     inside = owner[1:] == owner[:-1]
-    pairs = np.bincount((owner[1:] * 256 + kind[:-1] * 16 + kind[1:])[inside], minlength=256 * len(parts)).reshape(-1, 256)
+    pairs = np.bincount((owner[1:] * 256 + (kind[:-1] * 16 + kind[1:]))[inside], minlength=256 * len(parts)).reshape(-1, 256)
     packed = np.array([len(zlib.compress(p, 1)) for p in parts]) / (length + 20.0)
     shares = np.sqrt(np.hstack([single, pairs]) / np.maximum(length, 1)[:, None])
-    return np.hstack([shares, np.log1p(length)[:, None] / 8, packed[:, None]]).astype(np.float32), passages
+    return np.hstack([shares, np.log1p(length)[:, None] / 8, packed[:, None]]).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -93,6 +100,14 @@ class AttentionModel:
         return {"encode": x.T @ h, "bias": h.sum(axis=0), "value": f["h"].T @ value, "gate": f["h"].T @ gate,
                 "attend": (f["value"] * f["gate"]).T @ energy, "out": f["pooled"].T @ error, "out_bias": error.sum()}
 
+    @staticmethod
+    def constant(score: float) -> AttentionModel:
+        """A model that gives every text the same score."""
+        score = min(max(score, 1e-6), 1 - 1e-6)
+        shapes = {"encode": (N_FEATURES, 1), "bias": (1,), "value": (1, 1), "gate": (1, 1), "attend": (1,), "out": (1,)}
+        weights = {k: np.zeros(s) for k, s in shapes.items()} | {"out_bias": np.array(np.log(score / (1 - score)))}
+        return AttentionModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), weights)
+
     @staticmethod
     def fit(x: np.ndarray, counts: np.ndarray, labels: np.ndarray, hidden: int = 24, epochs: int = 25,
             batch: int = 128, rate: float = 0.01, decay: float = 1e-4, seed: int = 7) -> AttentionModel:
@@ -133,15 +148,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     The sample is drawn by a hash of the id. Documents over ``max_bytes`` are left out of the
     sample, which bounds what reaches the driver; they are scored like any other. NULL labels are
-    ignored. Without labelled documents of both kinds there is nothing to learn and a ValueError
-    says so.
+    ignored. Where the sample holds one kind of label only, or none, there is nothing to learn: every
+    document then gets that label's score, or 0.5.
     """
     chosen = (labels.filter(F.col(label_col).isNotNull() & ~held_out(id_col))
-              .select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label"))
+              .select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label"))
               .orderBy(F.xxhash64("_id")).limit(max_documents))
     sample = (docs.filter(F.coalesce(F.octet_length(text_col), F.lit(0)) <= max_bytes)
               .join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-              .select(F.col(text_col).alias("text"), "label"))
+              .select(F.col(text_col).alias("text"), F.col("_label").alias("label")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices_by_bytes(batches, "text"):
@@ -153,7 +168,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     found = sample.mapInArrow(encode, "label double, passages binary").collect()
     y = np.array([r["label"] for r in found])
     if len(set(y.tolist())) < 2:
-        raise ValueError(f"{label_col} needs documents of both kinds outside the held-out fifth")
+        return AttentionModel.constant(y[0] if len(y) else 0.5)
     passages = [np.frombuffer(r["passages"], np.float16).reshape(-1, N_FEATURES) for r in found]
     return AttentionModel.fit(np.vstack(passages).astype(np.float32), np.array([len(p) for p in passages]), y)
 
@@ -176,10 +191,14 @@ def score_quality(docs: DataFrame, model: AttentionModel, id_col: str = "doc_id"
 def keep_quality(docs: DataFrame, model: AttentionModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with all their columns.
 
-    Rows are judged where they are read; none is moved. NULL and empty texts are scored too.
+    Rows are judged where they are read and none is moved; only texts go to Python. NULL and empty
+    texts are scored too.
     """
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices_by_bytes(batches, text_col):
-            yield rows.filter(pa.array(model.score(texts) >= threshold))
-
-    return docs.mapInArrow(keep, docs.schema)
+    @F.pandas_udf("boolean")
+    def good(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            rows = pa.RecordBatch.from_pandas(pd.DataFrame({"text": batch}), pa.schema([("text", pa.string())]), False)
+            scores = [model.score(part) for _, part in slices_by_bytes([rows], "text")]
+            yield pd.Series(np.concatenate([np.empty(0), *scores]) >= threshold)
+
+    return docs.filter(good(F.col(text_col)))
