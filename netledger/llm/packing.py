@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .pieces import SpacedEncoder, in_batches, load_tokenizer, slices_by_bytes, tokenizer_file
+from .pieces import BYTE_BPE_PATTERN, SpacedEncoder, in_batches, read_ranks, slices_by_bytes, tokenizer_file
 
 
 @dataclass(frozen=True)
@@ -61,14 +61,30 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> SpacedEncoder:
-    tokenizer = load_tokenizer(path)
+def _encoder(ranks: str, special: tuple[tuple[str, int], ...]) -> SpacedEncoder:
+    """Encoder of a rank file. Words are encoded as lines of one text, which costs far less than one by one."""
+    import tiktoken
 
-    def encode(strings: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for batch in in_batches(strings)
-                for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+    bpe = tiktoken.Encoding("packing", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=read_ranks(ranks),
+                            special_tokens=dict(special))
+    line_end = bpe.encode_single_token("\n")
+    line_bytes = line_end.to_bytes(4, "little")
 
-    return SpacedEncoder(encode, tuple(t.content for t in tokenizer.get_added_tokens_decoder().values()))
+    def encode(strings: list[str]) -> list[bytes]:
+        # A line break beside a word without further white space is always a token of its own.
+        bodies = [s.removeprefix("\n") for s in strings]
+        out = {}
+        for batch in in_batches([b for b in bodies if b.split() == [b.removeprefix(" ")]]):
+            ids = np.array(bpe.encode("\n".join(batch), allowed_special="all"), "<u4")
+            ends = np.r_[np.flatnonzero(ids == line_end), len(ids)] * 4
+            raw = ids.tobytes()
+            out.update(zip(batch, map(raw.__getitem__, map(slice, np.r_[0, ends[:-1] + 4].tolist(), ends.tolist())),
+                           strict=True))
+        return [(line_bytes if len(b) < len(s) else b"") + out[b] if b in out
+                else np.array(bpe.encode(s, allowed_special="all"), "<u4").tobytes()
+                for s, b in zip(strings, bodies, strict=True)]
+
+    return SpacedEncoder(encode, tuple(s for s, _ in special))
 
 
 def _cut(ids: bytes, size: int) -> Iterator[tuple[int, bytes]]:
@@ -96,11 +112,12 @@ def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Tabl
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   tokenizer: str | None = None, end_id: int = 2, capacity: Capacity = Capacity(),
-                   keep_ids: bool = False) -> DataFrame:
+                   ranks: str | None = None, special: tuple[tuple[str, int], ...] = (("<|endoftext|>", 50256),),
+                   end_id: int = 2, capacity: Capacity = Capacity(), keep_ids: bool = False) -> DataFrame:
     """Place every document in sequences of at most ``capacity.tokens`` tokens, one row per piece.
 
-    A document is its token ids and ``end_id``; only documents over the limit are cut. Columns:
+    A document is its token ids and ``end_id``; only documents over the limit are cut. ``ranks`` is a
+    byte-level BPE rank file; strings of ``special`` stand for their ids. Columns:
     ``id_col``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length``,
     ``ids_crc32``, ``sequence_id``, ``offset`` (place in the sequence), and ``ids`` (little-endian
     unsigned 32-bit) if ``keep_ids``.
@@ -112,13 +129,13 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     a document of one token, ``end_id``. Repeated rows are packed once each; an empty table gives
     no rows.
     """
-    path = tokenizer or tokenizer_file("byte_bpe_50k.json")
+    path = ranks or tokenizer_file("byte_bpe_50k.tiktoken")
     end_bytes = end_id.to_bytes(4, "little")
     names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
     types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
+        encoder = _encoder(path, special)
         for rows, texts in slices_by_bytes(batches, "text"):
             pieces = []
             for key, ids in zip(rows["id"].to_pylist(), encoder(texts), strict=True):

@@ -7,6 +7,7 @@ token can reach across a boundary between pieces.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text handled at once: the memory of a task does not grow with the rows of an Arrow batch.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,6 +36,12 @@ def byte_bpe_pattern():
     return regex.compile(BYTE_BPE_PATTERN)
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens of a rank file (a line per token: base64 bytes and rank)."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str):
     """The tokenizer of a ``tokenizers`` JSON file, loaded once per Python worker."""
@@ -62,25 +69,28 @@ def slices_by_bytes(batches: Iterable[pa.RecordBatch], text_col: str,
             start = stop
 
 
-class PieceCache(dict):
-    """What ``encode`` makes of each piece; ``learn`` encodes the pieces not seen yet in one call.
+class PieceCache:
+    """What ``encode`` makes of each piece, computed once for all pieces that keep coming back.
 
-    Memory stays bounded: the cache starts afresh once it holds ``max_pieces``, and pieces over
-    ``max_chars`` are forgotten after the slice that needed them.
+    Two generations bound the memory: once the young one holds ``max_bytes`` it becomes the old one,
+    whose pieces move back when they are met again. Rare pieces are so forgotten and common ones kept.
     """
 
-    def __init__(self, encode: Callable[[list], list], max_pieces: int = 600_000, max_chars: int = 48):
-        super().__init__()
-        self.encode, self.max_pieces, self.max_chars, self.long = encode, max_pieces, max_chars, []
+    def __init__(self, encode: Callable[[list], list], max_bytes: int = 64 << 20):
+        self.encode, self.max_bytes = encode, max_bytes
+        self.young, self.old, self.bytes = {}, {}, 0
 
-    def learn(self, pieces: Iterable) -> None:
-        for piece in self.long:
-            self.pop(piece, None)
-        if len(self) > self.max_pieces:
-            self.clear()
-        new = [p for p in set(pieces) if p not in self]
-        self.long = [p for p in new if len(p) > self.max_chars]
-        self.update(zip(new, self.encode(new), strict=True))
+    def learn(self, pieces: set) -> dict:
+        """A dictionary that holds the result of every one of ``pieces``."""
+        if self.bytes > self.max_bytes:
+            self.young, self.old, self.bytes = {}, self.young, 0
+        missing = pieces.difference(self.young)
+        known = missing.intersection(self.old)
+        new = list(missing - known)
+        self.young.update(zip(known, map(self.old.__getitem__, known), strict=True))
+        self.young.update(zip(new, self.encode(new), strict=True))
+        self.bytes += 200 * len(missing) + 4 * sum(map(len, missing))  # objects, and an id for each byte at most
+        return self.young
 
 
 def in_batches(items: list, limit: int = 1 << 18) -> Iterator[list]:
@@ -95,38 +105,42 @@ def in_batches(items: list, limit: int = 1 << 18) -> Iterator[list]:
         yield items[start:]
 
 
+_LONG_SPACE_RUN = re.compile(r"\s\s(?:\s|\Z)")
 _SPACE_RUN_AROUND_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
 class SpacedEncoder:
-    """Byte-level BPE ids of whole texts, from pieces that begin at a space.
+    """Byte-level BPE ids of whole texts, from pieces that begin at a space or a line break.
 
-    The split pattern never joins text across a space, except inside a longer run of white
-    space. Such texts, which are rare, are cut by the pattern itself. ``encode`` maps a list of
-    strings to their ids as little-endian unsigned 32-bit integers. Texts holding one of
-    ``special`` go to ``encode`` whole, since special tokens are cut out before the pattern applies.
+    The split pattern joins white space with other white space only in runs of three or more, or of
+    two at the end of a text. Texts with such runs are cut at spaces alone if no run holds a space
+    inside, and otherwise by the pattern itself. ``encode`` maps a list of strings to their ids as
+    little-endian unsigned 32-bit integers. Texts holding one of ``special`` go to ``encode`` whole,
+    since special tokens are cut out before the pattern applies.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], special: tuple[str, ...] = ()):
-        self.encode, self.special = encode, special
-        self.spaced = PieceCache(lambda words: encode([" " + w for w in words]))
+        self.special = special
+        self.spaced = PieceCache(lambda words: encode([w if w[:1] == "\n" else " " + w for w in words]))
         self.plain = PieceCache(encode)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         heads: list[list[str]] = []
         tails: list[list[str]] = []
         for text in texts:
-            if any(s in text for s in self.special):
-                heads.append([text])
-                tails.append([])
-            elif _SPACE_RUN_AROUND_SPACE.search(text):
-                heads.append(byte_bpe_pattern().findall(text))
-                tails.append([])
-            else:
-                words = text.split(" ")
-                heads.append(words[:1])
-                tails.append(words[1:])
-        self.plain.learn(p for pieces in heads for p in pieces)
-        self.spaced.learn(set().union(*tails))
-        plain, spaced = self.plain.__getitem__, self.spaced.__getitem__
+            head, tail = [text], []
+            if not any(s in text for s in self.special):
+                single = len(" ".join(text.split())) == len(text)  # no run of white space at all
+                if single or not _LONG_SPACE_RUN.search(text):
+                    first, *tail = text.replace("\n", " \n").split(" ")
+                    head = [first]
+                elif not _SPACE_RUN_AROUND_SPACE.search(text):
+                    first, *more = text.split(" ")
+                    head = [first, *[" " + w for w in more]]
+                else:
+                    head = byte_bpe_pattern().findall(text)
+            heads.append(head)
+            tails.append(tail)
+        plain = self.plain.learn(set().union(*heads)).__getitem__
+        spaced = self.spaced.learn(set().union(*tails)).__getitem__
         return [b"".join(map(plain, h)) + b"".join(map(spaced, t)) for h, t in zip(heads, tails, strict=True)]

@@ -42,10 +42,10 @@ def token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for rows, texts in slices_by_bytes(batches, "text"):
             raw = [t.encode() for t in texts]
             words = [r.split() for r in raw]
-            lengths.learn(set().union(*words))
+            length_of = lengths.learn(set().union(*words)).__getitem__
             yield pa.RecordBatch.from_arrays(
                 [rows["id"], pa.array(map(len, raw), pa.int64()),
-                 pa.array((sum(map(lengths.__getitem__, w)) for w in words), pa.int64())],
+                 pa.array((sum(map(length_of, w)) for w in words), pa.int64())],
                 ["id", "n_bytes", "n_tokens"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
