@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
@@ -12,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .pieces import SpacedEncoder, byte_bpe_pattern, slices_by_bytes, tokenizer_file
+from .pieces import SpacedEncoder, byte_bpe_pattern, read_ranks, slices_by_bytes, tokenizer_file
 
 _NONE = np.int64(1 << 40)
 #: Widths of the padded matrices; longer pieces are merged one by one with a heap.
@@ -57,8 +56,7 @@ class ByteBPE:
     """Encoder and decoder for one rank file (a line per token: base64 bytes and rank)."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+        self.ranks = read_ranks(path)
         tokens = [b""] * (max(self.ranks.values()) + 1)
         pairs = {}
         for token, rank in self.ranks.items():
@@ -163,8 +161,9 @@ def load_byte_bpe(path: str) -> ByteBPE:
 
 
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     ranks: str | None = None) -> DataFrame:
-    """``id_col, ids`` (binary: little-endian unsigned 32-bit token ids) for every row.
+                     ranks: str | None = None, decode: bool = False) -> DataFrame:
+    """``id_col, ids`` (binary: little-endian unsigned 32-bit token ids) for every row, and ``decoded``
+    (the bytes that these ids stand for) if ``decode``.
 
     Distinct words are merged together in length-bucketed numpy matrices. A NULL or empty text
     has no ids; special strings are ordinary text; repeated rows give repeated results.
@@ -173,13 +172,17 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_byte_bpe(path)
-        for rows, texts in slices_by_bytes(batches, "text"):
-            yield pa.RecordBatch.from_arrays([rows["id"], pa.array(bpe.encode_texts(texts), pa.binary())],
-                                             ["id", "ids"])
+        for rows, texts in slices_by_bytes(batches, "text", 1 << 20):
+            ids = bpe.encode_texts(texts)
+            columns = [rows["id"], pa.array(ids, pa.binary())]
+            if decode:
+                columns.append(pa.array(map(bpe.decode, ids), pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "decoded"][:len(columns)])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {id_type}, ids binary").withColumnRenamed("id", id_col)
+    more = ", decoded binary" * decode
+    return rows.mapInArrow(encode, f"id {id_type}, ids binary{more}").withColumnRenamed("id", id_col)
 
 
 def decode_documents(encoded: DataFrame, id_col: str = "doc_id", ids_col: str = "ids",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import output_path
 from ..sources.tables import read_table
-from .byte_bpe import decode_documents, encode_documents
+from .byte_bpe import encode_documents
 from .exact_dedup import exact_groups, lower_ascii
 from .jaccard_join import near_duplicates
 from .license_scan import scan_licenses
@@ -43,7 +43,7 @@ def assign_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> Dat
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    coded = decode_documents(encode_documents(read_table(spark, tables_dir, "documents")))
+    coded = encode_documents(read_table(spark, tables_dir, "documents"), decode=True)
     return coded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
