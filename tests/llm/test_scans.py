@@ -147,3 +147,16 @@ def test_short_licence_identifiers(spark):
             "Apache/2.0.52 on a server at MIT": "", "SPDX-License-Identifier: PSF-2.0": "psf-2"}
     df = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
     assert {r.doc_id: r.labels for r in scan_licenses(df).collect()} == dict(enumerate(want.values()))
+
+
+def test_a_second_write_adds_records(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "<p>one</p>"), (2, "u", "<p>two</p>")], "page_id long, url string, html string")
+    for page in (1, 2):
+        write_warc(archive_records(pages.filter(f"page_id = {page}")), str(tmp_path))
+    assert sorted(r.record_id for r in read_warc(spark, str(tmp_path)).collect()) == ["urn:page:1", "urn:page:2"]
+
+
+def test_large_components_are_searched(spark):
+    vectors = spark.createDataFrame([(1, [4e7, 1.0]), (2, [4e7, 2.0]), (3, [-4e7, 0.0])], "vec_id long, embedding array<double>")
+    found = top_k_search(vectors, F.col("vec_id") == 1).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(2, 64 * 64 * (16 * 10 ** 14 + 2)), (3, -64 * 64 * 16 * 10 ** 14)]
