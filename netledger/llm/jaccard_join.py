@@ -19,90 +19,111 @@ from .shingles import mix, shingle_sets
 #: Sets of up to this size may be joined by their subsets; beyond it there are too many.
 MAX_LIGHT = 24
 
+#: Bytes of text whose shingles one task counts at a time.
+CLASS_BYTES = 16 << 20
+
 
 def least_overlap(a: int, b: int, percent: int) -> int:
     """Smallest intersection that makes sets of sizes ``a`` and ``b`` similar enough."""
     return -(-percent * (a + b) // (100 + percent))
 
 
+def _dealt(part: np.ndarray, parts: np.ndarray) -> list[np.ndarray]:
+    """For each of ``parts`` (ascending) the positions where ``part`` has that value."""
+    order = np.argsort(part, kind="stable")
+    first, last = (np.searchsorted(part[order], parts, side=side) for side in ("left", "right"))
+    return [order[a:b] for a, b in zip(first, last, strict=True)]
+
+
 def _profiles(docs: DataFrame, words: int, parts: int) -> DataFrame:
     """``id, n, print_a, print_b, shared`` for every row: size of the shingle set, a 128-bit
     fingerprint of it, and how many of its shingles occur in a set that is not equal to it.
 
     Shingles are dealt to ``parts`` classes of hashes, packed with their documents into one row for
     each class and slice of text, and counted class by class; the counts return to groups of
-    documents packed in the same way.
+    documents packed in the same way. Of equal sets in a slice only the first is counted; the others
+    have 0 as ``shared``. A shingle that different sets of a slice hold is counted there, and only its
+    hash travels on. So a class gets each of its shingles once at most from a slice, however many
+    documents hold it.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices_by_bytes(batches, "text", 8 << 20):
             shingles, sizes = shingle_sets(texts, words)
-            ids, owner = rows["id"].to_numpy(), np.repeat(np.arange(len(texts)), sizes)
-            sums = [np.zeros(len(texts), np.uint64) for _ in range(2)]
-            for total, salt in zip(sums, (1, 2), strict=True):
-                if len(shingles):
-                    full = np.flatnonzero(sizes)
+            ids = rows["id"].to_numpy().astype(np.int64)
+            full = np.flatnonzero(sizes)
+            sums = np.zeros((2, len(texts)), np.uint64)
+            if len(full):
+                for total, salt in zip(sums, (1, 2), strict=True):
                     total[full] = np.add.reduceat(mix(shingles + np.uint64(salt)), (np.cumsum(sizes) - sizes)[full])
-            prints = np.stack(sums).view(np.int64)
-            part = ((shingles >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            home = np.arange(len(texts)) % parts
+            prints = sums.view(np.int64)
+            counted = np.zeros(len(texts), bool)
+            counted[full[np.unique(prints[0, full], return_index=True)[1]]] = True
+            owner = np.repeat(np.arange(len(texts)), sizes)
+            shingles, owner = shingles[counted[owner]], owner[counted[owner]]
+            order = np.argsort(shingles, kind="stable")
+            ordered = shingles[order]
+            first = np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)]
+            alone = first & np.r_[first[1:], True][:len(ordered)]
+            known = ordered[first & ~alone]
+            here = np.bincount(owner[order[~alone]], minlength=len(texts))
+            single = np.sort(order[alone])  # back in the order of documents
+            shingles, owner = shingles[single], owner[single]
+            own = np.stack([ids, sizes, *prints, here]).astype(np.int64)
+            homes = group_of(ids), class_of(shingles), class_of(known)
+            chosen = np.unique(np.concatenate(homes))
             columns: list[list] = [[] for _ in range(6)]
-            for p in range(parts):
-                here = order[cuts[p]:cuts[p + 1]]
-                own = np.flatnonzero(home == p)
-                if not len(here) and not len(own):
-                    continue
-                docs_here, counts = np.unique(owner[here], return_counts=True)
-                all_of = np.stack([ids[own], sizes[own], *prints[:, own]])
+            for mine, met, seen in zip(*(_dealt(home, chosen) for home in homes), strict=True):
+                docs_here, counts = np.unique(owner[met], return_counts=True)
                 for column, value in zip(columns, (
-                        p, all_of.astype(np.int64).tobytes(), ids[docs_here].astype(np.int64).tobytes(),
-                        prints[0, docs_here].tobytes(), counts.astype(np.uint32).tobytes(),
-                        shingles[here].astype(np.uint32).tobytes()), strict=True):
-                    column.append(value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                ["part", "own", "ids", "prints", "counts", "shingles"])
+                        own[:, mine], ids[docs_here], prints[0, docs_here], counts.astype(np.uint32),
+                        shingles[met].astype(np.uint32), known[seen].astype(np.uint32)), strict=True):
+                    column.append(value.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(chosen, pa.int64()), *[pa.array(c, pa.binary()) for c in columns]],
+                                             ["part", "own", "ids", "prints", "counts", "shingles", "known"])
 
-    def count(table: pa.Table) -> pa.Table:
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    def joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+    def side_by_side(table: pa.Table, name: str, height: int) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x, np.int64).reshape(height, -1) for x in table[name].to_pylist()], axis=1)
 
-        own = np.concatenate([np.frombuffer(o, np.int64).reshape(4, -1) for o in table["own"].to_pylist()], axis=1)
-        ids, prints, shingles = joined("ids", np.int64), joined("prints", np.int64), joined("shingles", np.uint32)
-        owner = np.repeat(np.arange(len(ids)), joined("counts", np.uint32))
+    def count(table: pa.Table) -> pa.Table:
+        own, ids = side_by_side(table, "own", 5), joined(table, "ids", np.int64)
+        prints, shingles = joined(table, "prints", np.int64), joined(table, "shingles", np.uint32)
+        owner = np.repeat(np.arange(len(ids)), joined(table, "counts", np.uint32))
         shared = np.empty(0, np.int64)
         if len(shingles):
             order = np.argsort(shingles, kind="stable")
             starts = np.flatnonzero(np.r_[True, np.diff(shingles[order]) != 0])
             print_of = prints[owner[order]]
             differ = np.maximum.reduceat(print_of, starts) != np.minimum.reduceat(print_of, starts)
+            differ |= np.isin(shingles[order[starts]], joined(table, "known", np.uint32))
             shared = owner[order][np.repeat(differ, np.diff(np.r_[starts, len(order)]))]
         n_shared = np.bincount(shared, minlength=len(ids))
         some = np.flatnonzero(n_shared)
-        rows = []
-        group_own, group_some = by_group(own[0]), by_group(ids[some])
-        for g in range(parts):
-            mine, theirs = own[:, group_own == g], some[group_some == g]
-            if mine.size or len(theirs):
-                rows.append((g, mine.tobytes(), np.stack([ids[theirs], n_shared[theirs]]).tobytes()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()),
-                                                       strict=True)], ["group", "own", "shared"])
-
-    def by_group(ids: np.ndarray) -> np.ndarray:
+        found = np.stack([ids[some], n_shared[some]])
+        homes = group_of(own[0]), group_of(found[0])
+        chosen = np.unique(np.concatenate(homes))
+        packed = [(own[:, mine].tobytes(), found[:, theirs].tobytes())
+                  for mine, theirs in zip(*(_dealt(home, chosen) for home in homes), strict=True)]
+        return pa.table([pa.array(chosen, pa.int64()), pa.array([p[0] for p in packed], pa.binary()),
+                         pa.array([p[1] for p in packed], pa.binary())], ["group", "own", "shared"])
+
+    def class_of(shingles: np.ndarray) -> np.ndarray:
+        return ((shingles >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+    def group_of(ids: np.ndarray) -> np.ndarray:
         return (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
     def total(table: pa.Table) -> pa.Table:
-        def joined(name: str, height: int) -> np.ndarray:
-            return np.concatenate([np.frombuffer(x, np.int64).reshape(height, -1) for x in table[name].to_pylist()], axis=1)
-
-        own, shared = joined("own", 4), joined("shared", 2)
+        own, shared = side_by_side(table, "own", 5), side_by_side(table, "shared", 2)
         own = own[:, np.argsort(own[0])]
         sums = np.bincount(np.searchsorted(own[0], shared[0]), shared[1], minlength=own.shape[1]).astype(np.int64)
-        return pa.table([*own, sums], ["id", "n", "print_a", "print_b", "shared"])
+        return pa.table([*own[:4], own[4] + sums], ["id", "n", "print_a", "print_b", "shared"])
 
-    packed = docs.mapInArrow(deal, "part int, own binary, ids binary, prints binary, counts binary, shingles binary")
-    counted = packed.groupBy("part").applyInArrow(count, "group int, own binary, shared binary")
+    packed = docs.mapInArrow(deal, "part long, own binary, ids binary, prints binary, counts binary, shingles binary, "
+                                   "known binary")
+    counted = packed.groupBy("part").applyInArrow(count, "group long, own binary, shared binary")
     return counted.groupBy("group").applyInArrow(total, "id long, n long, print_a long, print_b long, shared long")
 
 
@@ -247,7 +268,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return F.ceil(F.col(n) * percent / 100)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // CLASS_BYTES))
     profiles = stored(_profiles(texts, words, parts), "profiles")
     same = ["n", "print_a", "print_b"]
     classes = profiles.filter("n > 0").groupBy(*same).agg(F.min("id").alias("class"), F.max("shared").alias("shared"))
