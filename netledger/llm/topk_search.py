@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,8 +113,7 @@ def quantised(vector: Column, scale: float = 64.0) -> Column:
 
 
 def top_k_search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
-                 vector_col: str = "embedding", scale: float = 64.0, rows_per_index: int = 65_536,
-                 queries_per_block: int = 1024) -> DataFrame:
+                 vector_col: str = "embedding", scale: float = 64.0, rows_per_index: int = 65_536) -> DataFrame:
     """The ``k`` rows with the largest integer inner product for every row where ``queries`` holds.
 
     Returns ``query_id, rank`` (from 1), the found row's ``id_col`` and ``score``; equal scores
@@ -120,41 +121,44 @@ def top_k_search(vectors: DataFrame, queries: Column, k: int = 20, id_col: str =
     take no part. With fewer than ``k`` other rows all are returned; vectors must have one length,
     and ids be unique. An empty table gives no rows.
 
-    Rows and queries are dealt into blocks of bounded size and every pair of blocks is searched
-    in a task of its own with a bit-sliced index, which returns ``k`` rows for each query.
+    Rows are dealt into blocks of bounded size, one for each task, and every row is sent once. Its
+    block comes first in the task and becomes a bit-sliced index; all queries then stream past the
+    index, which returns ``k`` rows for each.
     """
-    whole = vectors.select(F.col(id_col).alias("id"), quantised(F.col(vector_col), scale).alias("v"),
+    whole = vectors.select(F.col(id_col).cast("long").alias("id"), quantised(F.col(vector_col), scale).alias("v"),
                            F.coalesce(queries, F.lit(False)).alias("is_query")).filter(F.col("v").isNotNull())
-    n, n_queries = vectors.select(F.count(F.lit(1)), F.count(F.when(queries, 1))).first()
-    row_blocks, query_blocks = max(1, -(-n // rows_per_index)), max(1, -(-n_queries // queries_per_block))
-
-    def block(name: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(name)), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    rows = whole.select("id", "v", block("row", row_blocks).alias("rows"), every(query_blocks).alias("asked"))
-    asked = whole.filter("is_query").select("id", "v", every(row_blocks).alias("rows"),
-                                            block("query", query_blocks).alias("asked"))
-
-    def search(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        if found.empty or wanted.empty:
-            return pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
-        found = found.sort_values("id", ignore_index=True)
-        ids = found["id"].to_numpy()
-        index = BitSlicedIndex(np.stack(found["v"].to_numpy()).astype(np.int64))
-        out = []
-        for query, vector in zip(wanted["id"].to_numpy(), wanted["v"], strict=True):
-            at = int(np.searchsorted(ids, query))
-            own = at if at < len(ids) and ids[at] == query else -1
-            best, scores = index.top(np.asarray(vector, np.int64), k, own)
-            out.append((np.full(len(best), query), ids[best], scores))
-        return pd.DataFrame(dict(zip(["query_id", "id", "score"], map(np.concatenate, zip(*out, strict=True)),
-                                     strict=True)))
-
-    best = rows.groupBy("rows", "asked").cogroup(asked.groupBy("rows", "asked")).applyInPandas(
-        search, "query_id long, id long, score long")
+    blocks = max(1, -(-vectors.count() // rows_per_index))
+    rows = whole.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
+                        F.lit(False).alias("asks"), "id", "v")
+    asked = whole.filter("is_query").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                                            F.lit(True).alias("asks"), "id", "v")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors, index = [], [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            asks = batch["asks"].to_numpy(zero_copy_only=False)
+            keys = batch["id"].to_numpy()
+            values = batch["v"].flatten().to_numpy().reshape(len(keys), -1)
+            ids.append(keys[~asks])
+            vectors.append(values[~asks])
+            if not asks.any():
+                continue
+            if index is None:
+                ids, index = [np.concatenate(ids)], BitSlicedIndex(np.concatenate(vectors))
+                vectors = []
+            found = []
+            for query, vector in zip(keys[asks], values[asks], strict=True):
+                at = int(np.searchsorted(ids[0], query))
+                own = at if at < len(ids[0]) and ids[0][at] == query else -1
+                best, scores = index.top(vector, k, own)
+                found.append((np.full(len(best), query), ids[0][best], scores))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
+                                             ["query_id", "id", "score"])
+
+    best = (rows.union(asked).repartitionById(blocks, "block").sortWithinPartitions("asks", "id")
+            .select("asks", "id", "v").mapInArrow(search, "query_id long, id long, score long"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (best.withColumn("rank", place).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

@@ -126,7 +126,7 @@ def test_top_k_equals_brute_force_with_ties_and_bad_vectors(spark):
     vectors |= {300 + i: vectors[i] for i in range(60)}
     bad = [(900, None), (901, [None] * 6), (920, [float("nan")] * 6), (940, [float("inf")] + [0.0] * 5)]
     df = spark.createDataFrame([*vectors.items(), *bad], "vec_id long, embedding array<float>")
-    found = top_k_search(df, F.col("vec_id") % 20 == 0, k=7, rows_per_index=100, queries_per_block=5).collect()
+    found = top_k_search(df, F.col("vec_id") % 20 == 0, k=7, rows_per_index=100).collect()
     whole = {k: np.floor(np.float32(v).astype(float) * 64).astype(int) for k, v in vectors.items()}
     expected = set()
     for q in (k for k in whole if k % 20 == 0):
