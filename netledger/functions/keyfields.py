@@ -75,17 +75,23 @@ def numeric_prefix(span: Column) -> Column:
     return F.when(span.isNotNull(), F.coalesce(value, F.lit(0).cast("decimal(38,10)")))
 
 
-def numeric_order(span: Column) -> Column:
-    """Text whose byte order is the numeric order of :func:`numeric_prefix`, for numbers of any length.
+def leading_number(span: Column) -> Column:
+    """The number a span starts with, as text: optional '-', digits, optional fraction."""
+    return F.regexp_extract(span, r"^-?[0-9]*(?:\.[0-9]+)?", 0)
+
+
+def numeric_order(number: Column) -> Column:
+    """Text whose byte order is the numeric order of :func:`leading_number`, for numbers of any length.
 
     It holds the sign, the count of digits without leading zeros, the digits and the fraction. Negative
-    numbers have each digit replaced by its complement to 9, so that larger magnitudes come first.
+    numbers have each digit replaced by its complement to 9, so that larger magnitudes come first. Text
+    without a digit counts as 0; NULL stays NULL.
     """
-    pattern = r"^(-?)0*([0-9]*)(?:\.([0-9]+))?"
-    digits = F.regexp_extract(span, pattern, 2)
-    fraction = F.rtrim(F.regexp_extract(span, pattern, 3), F.lit("0"))
-    size = F.lpad(F.length(digits).cast("string"), 10, "0")
-    magnitude = F.concat(size, digits, fraction)
-    return F.when(span.isNotNull(), F.when((digits == "") & (fraction == ""), F.lit("1"))
-                  .when(F.regexp_extract(span, pattern, 1) == "", F.concat(F.lit("2"), magnitude))
+    unsigned = F.ltrim(number, F.lit("-"))
+    whole = F.substring_index(unsigned, ".", 1)
+    digits = F.ltrim(whole, F.lit("0"))
+    fraction = F.rtrim(unsigned.substr(F.length(whole) + 2, F.length(unsigned)), F.lit("0"))
+    magnitude = F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits, fraction)
+    return F.when(number.isNotNull(), F.when(F.ltrim(unsigned, F.lit("0.")) == "", F.lit("1"))
+                  .when(~number.startswith("-"), F.concat(F.lit("2"), magnitude))
                   .otherwise(F.concat(F.lit("0"), F.translate(magnitude, "0123456789", "9876543210"), F.lit("~"))))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keyfields import KeyField, key_span, numeric_order
+from ..functions.keyfields import KeyField, key_span, leading_number, numeric_order
 from ..session import ensure_checkpoint_dir
 
 
@@ -99,8 +99,10 @@ def key_field_columns(df: DataFrame, col: str, fields: list[KeyField], sep: str
     orders = []
     for i, kf in enumerate(fields):
         name = f"{prefix}{i}"
-        span = key_span(F.col(col), kf, sep)
-        df = df.withColumn(name, numeric_order(span) if kf.numeric else span)
+        df = df.withColumn(name, key_span(F.col(col), kf, sep))
+        if kf.numeric:
+            # Steps of their own, so that neither the span nor its number is worked out more than once.
+            df = df.withColumn(name, leading_number(F.col(name))).withColumn(name, numeric_order(F.col(name)))
         orders.append(F.col(name).desc_nulls_last() if kf.reverse else F.col(name).asc_nulls_first())
     return df, orders
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from netledger.functions import (KeyField, decode_range_keys, dotted_to_long, encode_range_key, key_span,
-                                 long_to_dotted, numeric_order, numeric_prefix, parse_client_address, request_time,
-                                 response_bytes, shard_of, status_code, strict_long)
+                                 leading_number, long_to_dotted, numeric_order, numeric_prefix, parse_client_address,
+                                 request_time, response_bytes, shard_of, status_code, strict_long)
 from netledger.functions.rangekeys import check_separators
 
 
@@ -133,9 +133,9 @@ def test_empty_fields_and_numeric_prefix(spark):
 def test_numbers_of_any_length_sort_numerically(spark):
     ordered = ["-" + "9" * 40, "-" + "1" * 30, "-12.51", "-12.5", "-0.25", "0", "0.00000000000001", "0.5", "0.51",
                "7", "12", "1" + "0" * 29, "1" + "0" * 28 + "1", "9" * 40]
-    got = one_col(spark, ordered, numeric_order)
+    got = one_col(spark, ordered, lambda c: numeric_order(leading_number(c)))
     assert got == sorted(set(got)) and len(got) == len(ordered)
-    same = one_col(spark, ["007", "7.0", "7x", "-0", "abc", "", None], numeric_order)
+    same = one_col(spark, ["007", "7.0", "7x", "-0", "abc", "", None], lambda c: numeric_order(leading_number(c)))
     assert same[0] == same[1] == same[2] and same[3] == same[4] == same[5] and same[6] is None
 
 
