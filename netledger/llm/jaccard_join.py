@@ -47,7 +47,7 @@ def _profiles(docs: DataFrame, words: int, parts: int) -> DataFrame:
     documents hold it.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices_by_bytes(batches, "text", 8 << 20):
+        for rows, texts in slices_by_bytes(batches, "text", 2 << 20):
             shingles, sizes = shingle_sets(texts, words)
             ids = rows["id"].to_numpy().astype(np.int64)
             full = np.flatnonzero(sizes)
