@@ -115,3 +115,25 @@ def route_alerts_to_oncall(spark: SparkSession, tables_dir: str) -> DataFrame:
     seen = summarise_before(facts, ["normalized_host"], ["recorded_at", "alert", "fact_id"], maxima={"owner": owner})
     return seen.filter("alert").select("fact_id", "normalized_host", "recorded_at", "severity", "check_name",
                                        F.col("owner.team").alias("team"), F.col("owner.oncall").alias("oncall"))
+
+
+def build_host_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per normalised host name: hardware, owner and alert history.
+
+    Each hardware field comes from the latest inventory record that has it, so a newer record without
+    the field does not erase it; team and contact come together from the latest owners record with a team.
+    """
+    hardware = ["rack", "os", "cpu", "mem"]
+    facts = _facts(spark, tables_dir).select(
+        "fact_id", normalized_host().alias("normalized_host"), "source", "recorded_at",
+        *[_value_field(f).alias(f) for f in (*hardware, "team", "oncall")]).distinct()
+
+    def latest(source: str, field: str, *more: str) -> Column:
+        return F.max(F.when((F.col("source") == source) & F.col(field).isNotNull(),
+                            F.struct("recorded_at", "fact_id", field, *more)))
+
+    alert = F.col("source") == "alerts"
+    return (facts.groupBy("normalized_host")
+            .agg(*[latest("inventory", f)[f].alias(f) for f in hardware], latest("owners", "team", "oncall").alias("_owner"),
+                 F.count_if(alert).alias("alerts"), F.max(F.when(alert, F.col("recorded_at"))).alias("last_alert_at"))
+            .select("normalized_host", *hardware, "_owner.team", "_owner.oncall", "alerts", "last_alert_at"))

@@ -6,7 +6,7 @@ A task is a distinct ``(job_id, stage_no, task_no)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordering import summarise_before
@@ -102,3 +102,27 @@ def tracker_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         F.min(F.struct((-running).alias("r"), "at")).alias("_peak"))
             .select("tracker", "attempts", (-F.col("_peak.r")).alias("peak_running"), F.col("_peak.at").alias("peak_at"),
                     F.expr("_busy div 1000000").alias("busy_seconds")))
+
+
+def job_time_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each job's time went, in microseconds: with a successful attempt running, with only others
+    running, or with none.
+
+    An attempt runs up to, not including, its end; those without a later end are left out.
+    """
+    runs = attempts(spark, tables_dir, "job_id", "state", "started_at", "finished_at").filter("finished_at > started_at")
+    ends = F.explode(F.array(F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")),
+                             F.struct(F.col("finished_at").alias("at"), F.lit(-1).alias("change"))))
+    useful = F.when(F.col("state") == "SUCCEEDED", F.col("e.change")).otherwise(0)
+    changes = (runs.select("job_id", "state", ends.alias("e")).groupBy("job_id", F.col("e.at").alias("at"))
+               .agg(F.sum("e.change").alias("change"), F.sum(useful).alias("useful_change")))
+    seen = summarise_before(changes, ["job_id"], ["at"], sums={"running": "change", "useful": "useful_change"},
+                            maxima={"since": "at"})
+    span = F.unix_micros("at") - F.unix_micros("since")
+
+    def total(when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, span)), F.lit(0))
+
+    return seen.groupBy("job_id").agg(
+        total(F.lit(True)).alias("total_us"), total(F.col("useful") > 0).alias("useful_us"),
+        total((F.col("useful") == 0) & (F.col("running") > 0)).alias("lost_us"), total(F.col("running") == 0).alias("idle_us"))
