@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from netledger.plans import attribution, hosts, kv_jobs, logs
+from netledger.plans import attribution, hosts, kv_jobs, logs, task_history
 
 TABLE_SETS = ["sf0.001", "odd"]
 
@@ -168,3 +168,19 @@ def test_reduce_sorted_groups_matches_python(spark, data_root):
         gaps = sum(1 for a, b in zip(items, items[1:]) if b > a + 1)
         want[p] = (len(items), items[0], items[-1], gaps)
     assert got == want
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_attempt_durations(spark, data_root, tables):
+    path = f"{data_root}/{tables}"
+    rows = spark.read.parquet(f"{path}/task_attempts.parquet").dropDuplicates(["attempt_id"]).collect()
+    groups = {}
+    for r in rows:
+        if r.finished_at is not None:
+            groups.setdefault((r.stage, r.tracker), []).append((r.finished_at - r.started_at).total_seconds())
+    found = {(r.stage, r.tracker): tuple(r)[2:] for r in task_history.task_attempt_durations(spark, path).collect()}
+    assert found.keys() == groups.keys()
+    for key, seconds in groups.items():
+        seconds.sort()
+        ranks = [seconds[math.ceil(q * len(seconds)) - 1] for q in (0.5, 0.9, 0.99)]
+        assert found[key] == pytest.approx((len(seconds), *ranks, seconds[-1]))
