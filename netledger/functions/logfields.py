@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 _BRACKETED_TIME = r"^[^\[]*\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) \+0000\]"
 _STATUS = r"\" ([0-9]{3}) "
 _BYTES = r"\" [0-9]{3} ([^ ]*)"
+# A request like "GET /path HTTP/1.1": exactly three parts between the first quotes.
+_REQUEST = r'^[^"]*"([^" ]+) ([^" ]+) ([^" ]+)"'
 
 
 def _col(c: Column | str) -> Column:
@@ -27,6 +29,11 @@ def request_time(payload: Column | str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
+def request_part(payload: Column | str, part: int) -> Column:
+    """Method (1), target (2) or protocol (3) of the request; empty unless it has exactly three parts."""
+    return F.regexp_extract(_col(payload), _REQUEST, part)
+
+
 def status_code(payload: Column | str) -> Column:
     """Three-digit status text, or NULL."""
     p = _col(payload)

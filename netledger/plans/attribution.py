@@ -304,6 +304,25 @@ def network_status_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
+def network_traffic_spikes(spark: SparkSession, tables_dir: str, factor: int = 2, least: int = 10) -> DataFrame:
+    """Hours in which a network had more than ``factor`` times its hourly average of the 24 hours before.
+
+    Hours with fewer than ``least`` requests are left out, and so is the log's first day, which has no whole
+    day before it. A name has one row per hour when its hours are compared.
+    """
+    first = valid_log(read_table(spark, tables_dir, "access_log")).agg(
+        F.min(F.unix_seconds(request_time("payload")))).first()[0] or 0
+    matches = (_distinct_attributed(spark, tables_dir).filter(F.col("request_time").isNotNull())
+               .withColumn("hour", F.date_trunc("hour", "request_time")))
+    hours = _per_name_lines(matches, ("hour",)).groupBy("name", "hour").agg(F.count(F.lit(1)).alias("requests"))
+    number = F.expr("unix_seconds(hour) div 3600")
+    complete = number >= first // 3600 + 24
+    day_before = Window.partitionBy("name").orderBy(number).rangeBetween(-24, -1)
+    judged = hours.withColumn("_day", F.coalesce(F.sum("requests").over(day_before), F.lit(0)))
+    return (judged.filter(complete & (F.col("requests") >= least) & (F.col("requests") * 24 > F.col("_day") * factor))
+            .select("name", "hour", "requests", (F.col("_day") / 24).alias("usual")))
+
+
 def network_daily_unique_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct client addresses and requests per request day and network name."""
     matches = (_distinct_attributed(spark, tables_dir).filter(F.col("request_time").isNotNull())

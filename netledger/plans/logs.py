@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from ..functions.ipv4 import dotted_to_long, long_to_dotted
 from ..functions.keyfields import KeyField, key_span
-from ..functions.logfields import request_time
+from ..functions.logfields import request_part, request_time
 from ..operators.grouping import group_size_profile
 from ..operators.ordering import (key_field_columns, number_rows, partition_by_key_fields, previous_in_order,
                                   summarise_before)
 from ..operators.shards import shard_by_address
 from ..operators.udf import map_records as map_each_record
 from ..session import output_path, path_exists
-from ..sources.lines import read_lines
+from ..sources.lines import read_lines, write_lines
 from ..sources.tables import read_table
 from .common import distinct_lines, parse_log, valid_log, with_request_fields
 
@@ -99,14 +99,9 @@ def client_sessions(spark: SparkSession, tables_dir: str, idle_minutes: int = 30
                  F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))
 
 
-# Path of a request like "GET /path HTTP/1.1": the second of exactly three parts between the first quotes.
-_REQUEST_TARGET = r'^[^"]*"[^" ]+ ([^" ]+) [^" ]+"'
-
-
 def url_path_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, distinct clients, client and server errors and bytes per URL path, query strings ignored."""
-    target = F.regexp_extract("payload", _REQUEST_TARGET, 1)
-    lines = distinct_lines(with_request_fields(valid_log(_log(spark, tables_dir))).withColumn("_target", target)
+    lines = distinct_lines(with_request_fields(valid_log(_log(spark, tables_dir))).withColumn("_target", request_part("payload", 2))
                            .filter((F.col("_target") != "") & F.col("status").isNotNull())
                            .select("file_name", "offset", "ip", F.substring_index("_target", "?", 1).alias("path"),
                                    F.substring("status", 1, 1).alias("_class"), "bytes"))
@@ -133,6 +128,28 @@ def log_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.when(hole.isNotNull(), filled)).alias("first_gap"))
 
 
+def merge_server_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All servers' log files as one log in order of request time, written as text to ``out_dir``.
+
+    A line without a readable time takes that of the line before it in its file, and lines before a file's
+    first readable time take that one. A marker row in front of each file carries it, so a large file
+    may fill many tasks.
+    """
+    out_dir = out_dir or output_path(spark, "merged-log")
+    log = _log(spark, tables_dir).select("file_name", "offset", request_time("line").alias("_time"), "line")
+    opening = (log.filter("_time is not null").groupBy("file_name").agg(F.min(F.struct("offset", "_time")).alias("_first"))
+               .select("file_name", F.lit(-1).cast("long"), "_first._time", F.lit(None).cast("string")))
+    read_at = F.when(F.col("_time").isNotNull(), F.struct("offset", "_time"))
+    lines = summarise_before(distinct_lines(log).union(opening), ["file_name"], ["offset"], maxima={"_last": read_at})
+    timed = lines.filter("line is not null").select("file_name", "offset", F.coalesce("_time", "_last._time").alias(
+        "merge_time"), "line")
+    merged = number_rows(timed, [F.col("merge_time").asc_nulls_last(), "file_name", "offset"]).select(
+        "pos", "file_name", "offset", "merge_time", "line")
+    # Numbered rows are stored in their order, and part files follow it.
+    write_lines(merged, out_dir)
+    return merged
+
+
 def top_client_addresses(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` client addresses by distinct valid lines (ties by address)."""
     counts = (distinct_lines(valid_log(_log(spark, tables_dir)).select("file_name", "offset", "ip"))

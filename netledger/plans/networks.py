@@ -202,12 +202,49 @@ def upsert_network_registry(spark: SparkSession, tables_dir: str, registry_path:
         "range_begin", "range_end", "name", "source", "listed_at", "listings")
 
 
+def _plain_name() -> Column:
+    """``name`` in lower case without spaces and TABs around it; NULL if nothing is left."""
+    return F.nullif(F.lower(F.btrim(F.col("name"), F.lit(" \t"))), F.lit(""))
+
+
 def network_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranges whose listings use different names after trimming spaces/TABs and lower-casing."""
     ranges = valid_ranges(_networks(spark, tables_dir))
-    norm = F.lower(F.btrim(F.col("name"), F.lit(" \t")))
     grouped = ranges.groupBy("range_begin", "range_end").agg(
-        F.array_sort(F.collect_set(F.when(norm != "", norm))).alias("names"),
+        F.array_sort(F.collect_set(_plain_name())).alias("names"),
         F.count(F.lit(1)).alias("listings"))
     return grouped.filter(F.size("names") >= 2).select("range_begin", "range_end", "names", "listings")
 
+
+def _name_changes(ranges: DataFrame, source: str) -> DataFrame:
+    """Addresses at which what ``source`` lists changes: ``at`` and its state from there on."""
+    current = current_listings(ranges.filter(F.col("source") == source)).select("range_begin", "range_end", "name")
+    named = narrowest_owners(current).select("segment_begin", "segment_end", _plain_name().alias("name"))
+    begins = F.struct(F.col("segment_begin").alias("at"), F.struct(F.lit(True).alias("listed"), "name").alias("state"))
+    ends = F.struct((F.col("segment_end") + 1).alias("at"), F.struct(
+        F.lit(False).alias("listed"), F.lit(None).cast("string").alias("name")).alias("state"))
+    # Where one segment follows another, the new one's state is the greater of the two.
+    return (named.select(F.explode(F.array(begins, ends)).alias("_c")).groupBy("_c.at")
+            .agg(F.max("_c.state").alias("state")))
+
+
+def compare_registries(spark: SparkSession, tables_dir: str, east: str = "registry-east",
+                       west: str = "registry-west") -> DataFrame:
+    """Maximal runs of addresses on which two registries agree, differ, or only one lists a network.
+
+    Each registry is first compiled into a flat lookup table of its own. One sweep over the addresses where
+    either changes then carries the last state of both.
+    """
+    ranges = valid_ranges(_networks(spark, tables_dir), ("name", "source", "listed_at"))
+    changes = (_name_changes(ranges, east).withColumnRenamed("state", "east")
+               .join(_name_changes(ranges, west).withColumnRenamed("state", "west"), "at", "full"))
+    last = {f"_{side}": F.when(F.col(side).isNotNull(), F.struct("at", side)) for side in ("east", "west")}
+    held = summarise_before(changes, [], ["at"], maxima={"_from": "at", **last}).select(
+        F.col("_from").alias("segment_begin"), (F.col("at") - 1).alias("segment_end"),
+        F.coalesce("_east.east.listed", F.lit(False)).alias("in_east"), F.col("_east.east.name").alias("east_name"),
+        F.coalesce("_west.west.listed", F.lit(False)).alias("in_west"), F.col("_west.west.name").alias("west_name"))
+    status = (F.when(~F.col("in_west"), "east only").when(~F.col("in_east"), "west only")
+              .when(F.col("east_name").eqNullSafe(F.col("west_name")), "agree").otherwise("differ"))
+    runs = merge_touching(held.filter("in_east or in_west").withColumn("status", status),
+                          ["status", "east_name", "west_name"], "segment_begin", "segment_end")
+    return runs.select("segment_begin", "segment_end", "status", "east_name", "west_name")

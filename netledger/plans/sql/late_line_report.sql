@@ -1,13 +1,7 @@
 with
-d as (select distinct on (file_name, "offset") file_name, "offset", line, ingested_at from access_log),
-t as (
-  select split_part(file_name, '/', 2) as server, ingested_at,
-    case when regexp_matches(regexp_extract(line, '^[^\[]*\[([^\]]*)\]', 1),
-                             '^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000$')
-         then try_strptime(substr(regexp_extract(line, '^[^\[]*\[([^\]]*)\]', 1), 1, 20), '%d/%b/%Y:%H:%M:%S') end as rt
-  from d
-),
-l as (select server, epoch_us(timezone('UTC', ingested_at)) - epoch_us(rt) as lag from t where rt is not null)
+-- include: line_times
+, l as (select split_part(file_name, '/', 2) as server, epoch_us(timezone('UTC', ingested_at)) - epoch_us(rt) as lag
+      from line_times where rt is not null)
 select server,
   case when lag < 0 then 'early' when lag < 60000000 then 'under 1m' when lag < 3600000000 then '1m to 1h'
        when lag < 21600000000 then '1h to 6h' else '6h or more' end as lag_bucket,

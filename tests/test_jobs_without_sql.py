@@ -1,12 +1,15 @@
 """Jobs whose result SQL cannot state, checked against brute-force Python versions or their laws."""
 
+import ipaddress
 import math
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from netledger.plans import attribution, hosts, kv_jobs, logs, task_history
+from netledger.plans import attribution, clients, hosts, kv_jobs, logs, task_history
+from netledger.plans.common import valid_log
 
 TABLE_SETS = ["sf0.001", "odd"]
 
@@ -184,3 +187,43 @@ def test_attempt_durations(spark, data_root, tables):
         seconds.sort()
         ranks = [seconds[math.ceil(q * len(seconds)) - 1] for q in (0.5, 0.9, 0.99)]
         assert found[key] == pytest.approx((len(seconds), *ranks, seconds[-1]))
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_heavy_client_blocks(spark, data_root, tables):
+    path = f"{data_root}/{tables}"
+    rows = valid_log(spark.read.parquet(f"{path}/access_log.parquet")).select("file_name", "offset", "ip").distinct()
+    every = [r.ip for r in rows.collect()]
+    left, want = every, {}
+    for length in range(32, -1, -1):
+        shift = 32 - length
+        heavy = {b: n for b, n in Counter(ip >> shift for ip in left).items() if n * 100 >= len(every)}
+        for block, own in heavy.items():
+            inside = [ip for ip in every if ip >> shift == block]
+            want[f"{ipaddress.ip_address(block << shift)}/{length}"] = (len(inside), len(set(inside)), own)
+        left = [ip for ip in left if ip >> shift not in heavy]
+    found = {r.block: (r.lines, r.clients, r.own_lines) for r in clients.heavy_client_blocks(spark, path).collect()}
+    assert found == want
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_pseudonymized_log_keeps_traffic_and_hides_clients(spark, data_root, tables):
+    path, secret = f"{data_root}/{tables}", b"made up for this test"
+    shared = clients.pseudonymize_access_log(spark, path, secret)
+    assert secret.hex() not in shared._jdf.queryExecution().toString().lower()
+    counted = shared.groupBy("path").agg(
+        F.count("*").alias("requests"), F.countDistinct("client").alias("clients"),
+        F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, logs.url_path_traffic(spark, path).collect()))
+    raw = valid_log(spark.read.parquet(f"{path}/access_log.parquet")).select("file_name", "offset", "ip").distinct()
+    pairs = shared.join(raw, ["file_name", "offset"]).select("ip", "client").distinct().collect()
+    assert len(pairs) == len({r.ip for r in pairs}) == len({r.client for r in pairs})
+    again = {r.client for r in clients.pseudonymize_access_log(spark, path, secret).collect()}
+    other = {r.client for r in clients.pseudonymize_access_log(spark, path).collect()}
+    assert again == {r.client for r in pairs} and not again & other
+
+
+def test_short_secrets_are_refused(spark, data_root):
+    with pytest.raises(ValueError):
+        clients.pseudonymize_access_log(spark, f"{data_root}/sf0.001", b"short")
