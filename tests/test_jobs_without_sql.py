@@ -227,3 +227,15 @@ def test_pseudonymized_log_keeps_traffic_and_hides_clients(spark, data_root, tab
 def test_short_secrets_are_refused(spark, data_root):
     with pytest.raises(ValueError):
         clients.pseudonymize_access_log(spark, f"{data_root}/sf0.001", b"short")
+
+
+def test_merged_log_is_written_in_order(spark, data_root, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = logs.merge_server_logs(spark, f"{data_root}/sf0.001", str(tmp_path / "merged")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted((tmp_path / "merged").glob("part-*"))
+    assert len(parts) > 1
+    assert b"".join(p.read_bytes() for p in parts).decode() == "".join(
+        r.line + "\n" for r in sorted(merged, key=lambda r: r.pos))
