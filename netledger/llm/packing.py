@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .pieces import BYTE_BPE_PATTERN, SpacedEncoder, in_batches, read_ranks, slices_by_bytes, tokenizer_file
+from .pieces import BYTE_BPE_PATTERN, read_ranks, slices_by_bytes, tokenizer_file
 
 
 @dataclass(frozen=True)
@@ -61,30 +61,20 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _encoder(ranks: str, special: tuple[tuple[str, int], ...]) -> SpacedEncoder:
-    """Encoder of a rank file. Words are encoded as lines of one text, which costs far less than one by one."""
+def _encoder(ranks: str, special: tuple[tuple[str, int], ...]) -> Callable[[str], bytes]:
+    """Encoder of a rank file: whole texts to little-endian unsigned 32-bit ids. It keeps nothing of the texts."""
     import tiktoken
 
-    bpe = tiktoken.Encoding("packing", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=read_ranks(ranks),
-                            special_tokens=dict(special))
-    line_end = bpe.encode_single_token("\n")
-    line_bytes = line_end.to_bytes(4, "little")
+    known = read_ranks(ranks)
+    full, quick = (tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=known, special_tokens=dict(special))
+                   for pattern in (BYTE_BPE_PATTERN, BYTE_BPE_PATTERN.replace(r"|\s+(?!\S)", "")))
 
-    def encode(strings: list[str]) -> list[bytes]:
-        # A line break beside a word without further white space is always a token of its own.
-        bodies = [s.removeprefix("\n") for s in strings]
-        out = {}
-        for batch in in_batches([b for b in bodies if b.split() == [b.removeprefix(" ")]]):
-            ids = np.array(bpe.encode("\n".join(batch), allowed_special="all"), "<u4")
-            ends = np.r_[np.flatnonzero(ids == line_end), len(ids)] * 4
-            raw = ids.tobytes()
-            out.update(zip(batch, map(raw.__getitem__, map(slice, np.r_[0, ends[:-1] + 4].tolist(), ends.tolist())),
-                           strict=True))
-        return [(line_bytes if len(b) < len(s) else b"") + out[b] if b in out
-                else np.array(bpe.encode(s, allowed_special="all"), "<u4").tobytes()
-                for s, b in zip(strings, bodies, strict=True)]
+    def encode(text: str) -> bytes:
+        # The look-ahead only matters in runs of white space, and matching is faster without it.
+        single = len(" ".join(text.split())) == len(text)
+        return (quick if single else full).encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
-    return SpacedEncoder(encode, tuple(s for s, _ in special))
+    return encode
 
 
 def _cut(ids: bytes, size: int) -> Iterator[tuple[int, bytes]]:
@@ -105,8 +95,8 @@ def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Tabl
             batch = batch.slice(held[-1].num_rows)
             rows += held[-1].num_rows
             if rows == size:
-                yield pa.Table.from_batches(held).combine_chunks()
-                held, rows = [], 0
+                block, held, rows = pa.Table.from_batches(held).combine_chunks(), [], 0
+                yield block
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
@@ -135,11 +125,11 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path, special)
+        encode = _encoder(path, special)
         for rows, texts in slices_by_bytes(batches, "text"):
             pieces = []
-            for key, ids in zip(rows["id"].to_pylist(), encoder(texts), strict=True):
-                for piece, (start, part) in enumerate(_cut(ids + end_bytes, capacity.tokens)):
+            for key, text in zip(rows["id"].to_pylist(), texts, strict=True):
+                for piece, (start, part) in enumerate(_cut(encode(text) + end_bytes, capacity.tokens)):
                     row = (key, piece, start, len(part) // 4, zlib.crc32(part))
                     pieces.append((*row, part) if keep_ids else row)
             columns = zip(zip(*pieces, strict=True), [rows["id"].type, *types], strict=False)
@@ -158,7 +148,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             placed = (block.add_column(5, "sequence_id", pa.array(bins + sequence))
                       .add_column(6, "offset", pa.array(offsets)))
             sequence += int(bins.max()) + 1
-            yield from placed.to_batches()
+            yield from placed.to_batches(max_chunksize=1024)  # with their ids, a whole block is a large batch
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     numbers = f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"

@@ -115,12 +115,10 @@ class SpacedEncoder:
     The split pattern joins white space with other white space only in runs of three or more, or of
     two at the end of a text. Texts with such runs are cut at spaces alone if no run holds a space
     inside, and otherwise by the pattern itself. ``encode`` maps a list of strings to their ids as
-    little-endian unsigned 32-bit integers. Texts holding one of ``special`` go to ``encode`` whole,
-    since special tokens are cut out before the pattern applies.
+    little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: tuple[str, ...] = ()):
-        self.special = special
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.spaced = PieceCache(lambda words: encode([w if w[:1] == "\n" else " " + w for w in words]))
         self.plain = PieceCache(encode)
 
@@ -128,17 +126,16 @@ class SpacedEncoder:
         heads: list[list[str]] = []
         tails: list[list[str]] = []
         for text in texts:
-            head, tail = [text], []
-            if not any(s in text for s in self.special):
-                single = len(" ".join(text.split())) == len(text)  # no run of white space at all
-                if single or not _LONG_SPACE_RUN.search(text):
-                    first, *tail = text.replace("\n", " \n").split(" ")
-                    head = [first]
-                elif not _SPACE_RUN_AROUND_SPACE.search(text):
-                    first, *more = text.split(" ")
-                    head = [first, *[" " + w for w in more]]
-                else:
-                    head = byte_bpe_pattern().findall(text)
+            tail = []
+            single = len(" ".join(text.split())) == len(text)  # no run of white space at all
+            if single or not _LONG_SPACE_RUN.search(text):
+                first, *tail = text.replace("\n", " \n").split(" ")
+                head = [first]
+            elif not _SPACE_RUN_AROUND_SPACE.search(text):
+                first, *more = text.split(" ")
+                head = [first, *[" " + w for w in more]]
+            else:
+                head = byte_bpe_pattern().findall(text)
             heads.append(head)
             tails.append(tail)
         plain = self.plain.learn(set().union(*heads)).__getitem__

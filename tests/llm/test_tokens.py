@@ -1,6 +1,8 @@
 """Token counts, byte-level BPE and packing against the tokenizer libraries on whole texts."""
 
 import base64
+import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from netledger.llm.byte_bpe import decode_documents, encode_documents
-from netledger.llm.packing import Capacity, best_fit, pack_documents
+from netledger.llm.packing import Capacity, _encoder, best_fit, pack_documents
 from netledger.llm.pieces import BYTE_BPE_PATTERN, tokenizer_file
 from netledger.llm.token_counts import token_counts
 
@@ -33,6 +35,10 @@ def test_byte_bpe_equals_the_library_and_decodes_back(docs, texts):
         assert bytes(r.decoded) == texts[r.doc_id].encode()
 
 
+def _packing_encoder():
+    return _encoder(tokenizer_file("byte_bpe_50k.tiktoken"), (("<|endoftext|>", 50256),))
+
+
 def test_packing_places_every_token_once(docs, texts):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     rows = pack_documents(docs, capacity=Capacity(tokens=256, attention=256 ** 2)).collect()
@@ -59,6 +65,27 @@ def test_packing_places_every_token_once(docs, texts):
         assert end <= 256
 
 
+def test_packing_encodes_any_white_space_like_the_library():
+    # Made-up texts of words, white space and a special string in any order.
+    rnd = random.Random(8)
+    library, encode = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), _packing_encoder()
+    for _ in range(3000):
+        text = "".join(rnd.choices([" ", "\n", "\t", "\u3000", "\x1f", "\u00a0", "word", "It's", "7", "?!", "<|endoftext|>"],
+                                   k=rnd.randrange(12)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_packing_keeps_no_memory_of_the_words_it_has_encoded():
+    encode = _packing_encoder()
+    tracemalloc.start()
+    try:
+        for start in range(0, 300_000, 10_000):
+            encode(" ".join(f"w{i:x}" for i in range(start, start + 10_000)))
+        assert tracemalloc.get_traced_memory()[0] < 5e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_packing_fills_gaps_of_long_documents_stored_apart_from_short_ones(spark):
     # Made-up texts: 300 of about 600 tokens in the first files, then 300 of about 400.
     docs = spark.range(600, numPartitions=6).selectExpr("id doc_id", "repeat(' word', if(id < 300, 600, 400)) text")
