@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.ipv4 import dotted_to_long, long_to_dotted
+from ..functions.ipv4 import ADDRESS_SPACE, dotted_to_long, long_to_dotted
 from ..functions.logfields import request_time
 from ..operators.intervals import narrowest_owners, points_within
 from ..operators.ordering import number_rows, summarise_before
@@ -157,16 +157,13 @@ def merge_report_parts(spark: SparkSession, folders: list[str], out_path: str |
     position. The ordered report is written as successive part files, or by one task as
     one file when ``single_file`` is true.
     """
-    rows = read_report_folders(spark, folders)
-    order = []
-    for c in ("ip", "range_begin", "range_end"):
-        order.append(dotted_to_long(c).asc_nulls_last())
-    order += [F.col("name").asc(), F.col("payload").asc()]
-    ranked = number_rows(rows, order)
+    # Address values are columns of their own, or the sort would parse the text again in every comparison.
+    keys = {f"_{c}": F.coalesce(dotted_to_long(c), F.lit(ADDRESS_SPACE)) for c in ("ip", "range_begin", "range_end")}
+    rows = read_report_folders(spark, folders).withColumns(keys)
+    ranked = number_rows(rows.orderBy(*keys, "name", "payload").drop(*keys))
     if out_path:
-        ordered = ranked.orderBy("pos")
-        if single_file:
-            ordered = ordered.coalesce(1)
+        # Numbered rows keep their order, so only one single file needs another sort.
+        ordered = ranked.orderBy("pos").coalesce(1) if single_file else ranked
         (ordered.select(F.concat_ws("\t", "ip", "range_begin", "range_end", "name", "payload").alias("value"))
          .write.mode("errorifexists").option("lineSep", "\n").text(out_path))
     return ranked.select("pos", "ip", "range_begin", "range_end", "name", "payload")

@@ -71,3 +71,13 @@ def test_merged_report_is_written_in_successive_parts(spark, tmp_path):
     assert sum(map(bool, parts)) > 1
     assert [x for part in parts for x in part] == ["\t".join(r[1:]) for r in ranked]
     assert sorted(x for part in parts for x in part) == sorted(lines)
+
+
+def test_merging_a_report_sorts_it_once_by_ready_made_columns(spark, tmp_path, monkeypatch):
+    lines = [(f"10.0.0.{i % 9}\t10.0.0.0\t10.0.0.255\tnet\tline {i}",) for i in range(50)]
+    spark.createDataFrame(lines, "value string").write.text(str(tmp_path / "report"))
+    sorts, frame = [], type(spark.range(0))
+    sort = frame.orderBy
+    monkeypatch.setattr(frame, "orderBy", lambda self, *columns: sorts.append(columns) or sort(self, *columns))
+    assert merge_report_parts(spark, [str(tmp_path / "report")], str(tmp_path / "merged")).count() == 50
+    assert sorts == [("_ip", "_range_begin", "_range_end", "name", "payload")]
